@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationlake.plans import gold, silver
+from stationlake.plans import analytics, gold, quality, silver
+from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_SCHEMA
 from stationlake.session import work_dir
 from stationlake.sources import parquet
 from stationlake.sources.tables import STATION_RECORDS, read_table
@@ -66,3 +67,105 @@ def station_map(spark: SparkSession, tables: str) -> DataFrame:
 def distributor_market(spark: SparkSession, tables: str) -> DataFrame:
     """Distributor presence per state, city and product."""
     return _published_mart(spark, tables, "distributor_market")
+
+
+# ---- analytics over silver -------------------------------------------------
+
+def market_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Distributor share of stations and capacity within each state."""
+    return analytics.market_share(_silver(spark, tables), ["uf"])
+
+
+def market_share_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Distributor share of stations and capacity within each city."""
+    return analytics.market_share(_silver(spark, tables), ["uf", "municipio"])
+
+
+def market_share_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Distributor share of stations per state and obtained date."""
+    return analytics.market_share_trend(_silver(spark, tables))
+
+
+def capacity_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.capacity_by_state(_silver(spark, tables))
+
+
+def capacity_by_product_state(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.capacity_by_product_state(_silver(spark, tables))
+
+
+def capacity_by_unit(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.capacity_by_unit(_silver(spark, tables))
+
+
+def top_distributors_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    """The five distributors with most stations in each state."""
+    return analytics.top_distributors_by_state(_silver(spark, tables), k=5)
+
+
+def top_cities_by_capacity(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten cities with most tank capacity in each state."""
+    return analytics.top_cities_by_capacity(_silver(spark, tables), k=10)
+
+
+def geo_quality_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    return gold.geo_quality(_silver(spark, tables), keys=("uf",))
+
+
+def approx_stations_per_city(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.approx_stations_per_city(_silver(spark, tables))
+
+
+def capacity_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.capacity_quantiles(_silver(spark, tables))
+
+
+def station_first_seen(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.station_first_seen(_silver(spark, tables))
+
+
+def dashboard_slice(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver rows of state AL, read from the partitioned silver table so that
+    only that state's folders are scanned."""
+    path = work_dir(spark, "silver")
+    parquet.write_partitioned(_silver(spark, tables), path, SILVER_PARTITIONS)
+    stored = parquet.read_parquet(spark, path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
+    return analytics.dashboard_slice(stored, states=["AL"])
+
+
+# ---- data quality ----------------------------------------------------------
+
+def dms_coordinates(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.dms_coordinates(read_table(spark, tables, STATION_RECORDS))
+
+
+def coordinate_parse_failures(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.coordinate_parse_failures(read_table(spark, tables, STATION_RECORDS))
+
+
+def date_parse_failures(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.date_parse_failures(read_table(spark, tables, STATION_RECORDS))
+
+
+def cnpj_format_issues(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.cnpj_format_issues(read_table(spark, tables, STATION_RECORDS))
+
+
+def stations_without_products(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.stations_without_products(read_table(spark, tables, STATION_RECORDS))
+
+
+def dedup_collisions(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.dedup_collisions(silver.exploded_rows(read_table(spark, tables, STATION_RECORDS)))
+
+
+def coordinate_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.coordinate_duplicates(_silver(spark, tables))
+
+
+def coordinates_outside_country(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.coordinates_outside_country(_silver(spark, tables))
+
+
+def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.ingest_audit(read_table(spark, tables, STATION_RECORDS))

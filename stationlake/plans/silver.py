@@ -172,3 +172,6 @@ def dms_sql(col: str) -> str:
 
 SILVER_ROWS_SQL = SILVER_ROWS_SQL.replace("{dms_lat}", _dms_sql("latitude_ANP4C")).replace(
     "{dms_lon}", _dms_sql("longitude_ANP4C"))
+
+# Reference SQL of the exploded, normalised rows before deduplication.
+EXPLODED_ROWS_SQL = SILVER_ROWS_SQL[: SILVER_ROWS_SQL.index("), ranked AS (")] + ") SELECT * FROM shaped"
