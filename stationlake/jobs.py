@@ -7,8 +7,9 @@ what a reader of the published table sees."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationlake.plans import analytics, gold, quality, silver
+from stationlake.plans import analytics, gold, history, quality, silver
 from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_SCHEMA
 from stationlake.session import work_dir
 from stationlake.sources import parquet
@@ -169,3 +170,68 @@ def coordinates_outside_country(spark: SparkSession, tables: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, tables: str) -> DataFrame:
     return quality.ingest_audit(read_table(spark, tables, STATION_RECORDS))
+
+
+# ---- registry history ------------------------------------------------------
+
+def _records(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, STATION_RECORDS)
+
+
+def _ingestion_days(records: DataFrame) -> list:
+    """Distinct ingestion days, ascending (one small row per day)."""
+    return [r[0] for r in records.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
+
+
+def distributor_switches(spark: SparkSession, tables: str) -> DataFrame:
+    return history.distributor_switches(_records(spark, tables))
+
+
+def station_relocations(spark: SparkSession, tables: str) -> DataFrame:
+    return history.station_relocations(_records(spark, tables))
+
+
+def registry_day_diff(spark: SparkSession, tables: str) -> DataFrame:
+    """Stations added, removed and changed between the two latest ingestion days."""
+    records = _records(spark, tables)
+    days = [r[0] for r in records.select("ingestion_date").distinct()
+            .orderBy(F.col("ingestion_date").desc()).limit(2).collect()]
+    first, second = (days[-1], days[0]) if days else (None, None)
+    return history.registry_day_diff(records, first, second)
+
+
+def stale_stations(spark: SparkSession, tables: str) -> DataFrame:
+    """Stations absent for more than 30 days before the latest ingestion day."""
+    records = _records(spark, tables)
+    latest = records.agg(F.max("ingestion_date")).first()[0]
+    return history.stale_stations(records, latest, k=30)
+
+
+def station_current_merge(spark: SparkSession, tables: str) -> DataFrame:
+    """Current-state table: the history up to the day before the latest is
+    merged first, then the latest day is upserted, then upserted again to show
+    the merge is idempotent."""
+    records = _records(spark, tables)
+    days = _ingestion_days(records)
+    root = work_dir(spark, "station_current")
+    path = parquet.write_version(
+        history.upsert_current(None, records.where(F.col("ingestion_date") < F.lit(days[-1]))), root, 0)
+    for version in (1, 2):
+        current = spark.read.parquet(path)
+        day = records.where(F.col("ingestion_date") == F.lit(days[-1]))
+        path = parquet.write_version(history.upsert_current(current, day), root, version)
+    return spark.read.parquet(path).select(*history.CURRENT_COLUMNS)
+
+
+def station_history_scd2(spark: SparkSession, tables: str) -> DataFrame:
+    """Dated attribute history: built from every day but the latest, then the
+    latest day is merged in, closing the periods it changes."""
+    records = _records(spark, tables)
+    days = _ingestion_days(records)
+    root = work_dir(spark, "station_history")
+    path = parquet.write_version(
+        history.station_history(records.where(F.col("ingestion_date") < F.lit(days[-1]))), root, 0)
+    merged = history.merge_history_day(spark.read.parquet(path),
+                                       records.where(F.col("ingestion_date") == F.lit(days[-1])))
+    path = parquet.write_version(merged, root, 1)
+    return spark.read.parquet(path)

@@ -71,3 +71,14 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
 def partition_rows(spark: SparkSession, table: str, partition_cols: Sequence[str]) -> DataFrame:
     """Row count per partition of a catalog table."""
     return spark.table(table).groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write ``df`` as version ``version`` of a table kept under ``root``.
+
+    State tables are rewritten from their previous version, which Spark cannot
+    overwrite while reading it, so each merge lands in a new folder; the write
+    also cuts the lineage of iterative merges."""
+    path = f"{root.rstrip('/')}/v={version:06d}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
