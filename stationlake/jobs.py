@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stationlake.plans import analytics, gold, history, quality, silver
+from stationlake.plans import analytics, gold, history, quality, serving, silver
 from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_SCHEMA
 from stationlake.session import work_dir
-from stationlake.sources import parquet
-from stationlake.sources.tables import STATION_RECORDS, read_table
+from stationlake.sources import bronze, parquet
+from stationlake.sources.tables import BRONZE_LINES, STATION_RECORDS, read_table
 
 
 def _silver(spark: SparkSession, tables: str) -> DataFrame:
@@ -235,3 +236,85 @@ def station_history_scd2(spark: SparkSession, tables: str) -> DataFrame:
                                        records.where(F.col("ingestion_date") == F.lit(days[-1])))
     path = parquet.write_version(merged, root, 1)
     return spark.read.parquet(path)
+
+
+# ---- bronze layer ------------------------------------------------------------
+
+def _lines(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, BRONZE_LINES)
+
+
+def bronze_scan(spark: SparkSession, tables: str) -> DataFrame:
+    """Bronze lines of every ingestion day read with the fixed bronze schema."""
+    return bronze.bronze_records(_lines(spark, tables))
+
+
+def bronze_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Unreadable bronze lines, written beside the bronze folders and read back."""
+    path = f"{work_dir(spark, 'bronze')}/_quarantine"
+    bad = bronze.quarantined_lines(_lines(spark, tables))
+    bad.repartition("ingestion_date").write.mode("overwrite").partitionBy("ingestion_date").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path).select(*bad.columns)
+
+
+def schema_drift(spark: SparkSession, tables: str) -> DataFrame:
+    return bronze.schema_drift(_lines(spark, tables))
+
+
+def bronze_type_errors(spark: SparkSession, tables: str) -> DataFrame:
+    return bronze.type_errors(_lines(spark, tables))
+
+
+def silver_job(spark: SparkSession, tables: str) -> DataFrame:
+    """The whole silver job over every ingestion day of bronze lines: quarantine
+    unreadable lines, clean and deduplicate, write Snappy Parquet partitioned by
+    state and obtained date, and return the table as read back."""
+    root = work_dir(spark, "lake")
+    return silver.silver_job(spark, _lines(spark, tables), f"{root}/silver", f"{root}/bronze/_quarantine")
+
+
+def silver_partitions(spark: SparkSession, tables: str) -> DataFrame:
+    """Silver registered as a partitioned catalog table, with rows per partition."""
+    path = work_dir(spark, "silver")
+    parquet.write_partitioned(_silver(spark, tables), path, SILVER_PARTITIONS)
+    schema = StructType([f for f in SILVER_SCHEMA.fields if f.name not in SILVER_PARTITIONS]
+                        + [f for f in SILVER_SCHEMA.fields if f.name in SILVER_PARTITIONS])
+    table = parquet.register_table(spark, "silver_postos", path, schema, SILVER_PARTITIONS)
+    return parquet.partition_rows(spark, table, SILVER_PARTITIONS)
+
+
+# ---- serving -------------------------------------------------------------------
+
+def _view(spark: SparkSession, tables: str, mart: str) -> DataFrame:
+    df = gold.MART_BUILDERS[mart](_silver(spark, tables))
+    serving.publish_mart(spark, mart, df, work_dir(spark, gold.MART_TABLES[mart]))
+    return spark.table(serving.publish_view(spark, mart, df.columns, "AL"))
+
+
+def view_stations(spark: SparkSession, tables: str) -> DataFrame:
+    """Station profiles of state AL, as a view over the published mart."""
+    return _view(spark, tables, "station_profile")
+
+
+def view_capacity(spark: SparkSession, tables: str) -> DataFrame:
+    return _view(spark, tables, "product_capacity")
+
+
+def view_distributors(spark: SparkSession, tables: str) -> DataFrame:
+    return _view(spark, tables, "distributor_footprint")
+
+
+def view_geo_quality(spark: SparkSession, tables: str) -> DataFrame:
+    return _view(spark, tables, "geo_quality")
+
+
+def view_temporal(spark: SparkSession, tables: str) -> DataFrame:
+    """The temporal mart has no state column, so its view shows every row."""
+    return _view(spark, tables, "temporal_trend")
+
+
+def mart_consistency(spark: SparkSession, tables: str) -> DataFrame:
+    """Cross-checks of the seven marts against each other and silver."""
+    clean = _silver(spark, tables).checkpoint()
+    marts = {name: build(clean) for name, build in gold.MART_BUILDERS.items()}
+    return serving.consistency_checks(clean, marts)

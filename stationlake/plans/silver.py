@@ -175,3 +175,22 @@ SILVER_ROWS_SQL = SILVER_ROWS_SQL.replace("{dms_lat}", _dms_sql("latitude_ANP4C"
 
 # Reference SQL of the exploded, normalised rows before deduplication.
 EXPLODED_ROWS_SQL = SILVER_ROWS_SQL[: SILVER_ROWS_SQL.index("), ranked AS (")] + ") SELECT * FROM shaped"
+
+
+def silver_job(spark, lines: DataFrame, silver_path: str, quarantine_path: str,
+               dates=None, processed_at: dt.datetime | None = None) -> DataFrame:
+    """Bronze lines of the chosen ingestion days -> quarantine + silver table.
+
+    Unreadable lines are written to ``quarantine_path``; the cleaned rows are
+    written as Snappy Parquet partitioned by state and obtained date,
+    overwriting ``silver_path``. Returns the silver table as read back."""
+    from stationlake.schemas import SILVER_PARTITIONS, SILVER_SCHEMA
+    from stationlake.sources import bronze, parquet
+
+    chosen = bronze.only_dates(lines, dates)
+    bad = bronze.quarantined_lines(chosen)
+    bad.repartition("ingestion_date").write.mode("overwrite").partitionBy("ingestion_date").parquet(
+        quarantine_path)
+    rows = silver_stations(bronze.bronze_records(chosen), processed_at)
+    parquet.write_partitioned(rows, silver_path, SILVER_PARTITIONS)
+    return parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)

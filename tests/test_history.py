@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from stationlake import jobs
 from stationlake.plans import history
-from tests.compare import assert_same_rows, duck
+from tests.compare import assert_same_rows, duck, rows_of
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -23,7 +23,7 @@ def test_current_merge_day_by_day_equals_all_at_once(spark, sf001):
     for d in days:
         current = history.upsert_current(current, records.where(F.col("ingestion_date") == F.lit(d))).checkpoint()
     at_once = history.upsert_current(None, records)
-    assert sorted(current.collect()) == sorted(at_once.collect())
+    assert rows_of(current.collect()) == rows_of(at_once.collect())
 
 
 def test_history_merge_day_by_day_equals_bulk(spark, sf001):
@@ -33,6 +33,6 @@ def test_history_merge_day_by_day_equals_bulk(spark, sf001):
     for d in days + days[-1:]:
         hist = history.merge_history_day(hist, records.where(F.col("ingestion_date") == F.lit(d))).checkpoint()
     bulk = history.station_history(records)
-    assert sorted(hist.collect()) == sorted(bulk.collect())
+    assert rows_of(hist.collect()) == rows_of(bulk.collect())
     per_station = hist.groupBy("cnpj").agg(F.sum(F.col("is_current").cast("int")).alias("c"))
     assert per_station.where("c <> 1").count() == 0
