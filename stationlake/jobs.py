@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.plans import analytics, gold, history, quality, serving, silver
+from stationlake.plans import analytics, gold, history, ingest, quality, serving, silver
 from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_SCHEMA
 from stationlake.session import work_dir
-from stationlake.sources import bronze, parquet
-from stationlake.sources.tables import BRONZE_LINES, STATION_RECORDS, read_table
+from stationlake.sources import api, bronze, parquet
+from stationlake.sources.tables import (
+    BRONZE_LINES,
+    PAGE_PROBES,
+    REGISTRY_PAGES,
+    STATION_RECORDS,
+    read_table,
+)
 
 
 def _silver(spark: SparkSession, tables: str) -> DataFrame:
@@ -318,3 +324,30 @@ def mart_consistency(spark: SparkSession, tables: str) -> DataFrame:
     clean = _silver(spark, tables).checkpoint()
     marts = {name: build(clean) for name, build in gold.MART_BUILDERS.items()}
     return serving.consistency_checks(clean, marts)
+
+
+# ---- ingest ------------------------------------------------------------------
+
+def plan_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Pages to fetch for every ingest run, from its page-1 probe."""
+    return api.plan_pages(read_table(spark, tables, PAGE_PROBES))
+
+
+def ingest_registry(spark: SparkSession, tables: str) -> DataFrame:
+    """Stamped bronze records of the fetched pages, landed as JSON Lines per day."""
+    records = ingest.ingest_records(read_table(spark, tables, REGISTRY_PAGES),
+                                    read_table(spark, tables, PAGE_PROBES))
+    landed = f"{work_dir(spark, 'bronze')}"
+    stored = records.checkpoint()
+    api.write_jsonl(stored, landed)
+    return stored
+
+
+def ingest_resume(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest.pages_to_resume(read_table(spark, tables, PAGE_PROBES),
+                                  read_table(spark, tables, REGISTRY_PAGES))
+
+
+def page_fetch_status(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest.page_fetch_status(read_table(spark, tables, PAGE_PROBES),
+                                    read_table(spark, tables, REGISTRY_PAGES))
