@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.plans import analytics, gold, history, ingest, quality, serving, silver
+from stationlake.plans import analytics, gold, history, identity, ingest, quality, serving, silver
 from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_SCHEMA
-from stationlake.session import work_dir
+from stationlake.session import checkpoint_root, work_dir
 from stationlake.sources import api, bronze, parquet
 from stationlake.sources.tables import (
     BRONZE_LINES,
@@ -351,3 +351,18 @@ def ingest_resume(spark: SparkSession, tables: str) -> DataFrame:
 def page_fetch_status(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.page_fetch_status(read_table(spark, tables, PAGE_PROBES),
                                     read_table(spark, tables, REGISTRY_PAGES))
+
+
+# ---- identities --------------------------------------------------------------
+
+def station_identity_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Tax ids and registry codes linked transitively into station identities."""
+    checkpoint_root(spark)
+    return identity.station_identity_groups(_records(spark, tables))
+
+
+def colocated_station_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Stations within 30 m of each other, transitively (likely duplicate registrations)."""
+    checkpoint_root(spark)
+    profiles = gold.station_profile(_silver(spark, tables))
+    return identity.colocated_station_clusters(profiles, 30.0)
