@@ -194,3 +194,67 @@ def silver_job(spark, lines: DataFrame, silver_path: str, quarantine_path: str,
     rows = silver_stations(bronze.bronze_records(chosen), processed_at)
     parquet.write_partitioned(rows, silver_path, SILVER_PARTITIONS)
     return parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
+
+
+def _path_exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p)
+
+
+def merge_into_silver(spark, silver_path: str, new_rows: DataFrame, stage_path: str) -> list:
+    """Upsert deduplicated rows into the partitioned silver table.
+
+    The key includes the obtained date, so only partitions of the dates in
+    ``new_rows`` can change: their current rows are read (partition pruning),
+    merged with the new rows under the silver order, staged to
+    ``stage_path`` and then written back with dynamic partition overwrite,
+    which replaces those partitions and keeps every other one. Merging is
+    idempotent, so a retried batch gives the same table. Returns the dates."""
+    from stationlake.schemas import SILVER_PARTITIONS, SILVER_SCHEMA
+    from stationlake.sources import parquet
+
+    dates = [r[0] for r in new_rows.select("data_obtencao_anp").distinct().collect()]
+    current = None
+    touched = F.lit(False)
+    merged = new_rows
+    if _path_exists(spark, silver_path):
+        current = parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
+        known = [d for d in dates if d is not None]
+        touched = F.col("data_obtencao_anp").isin(known) if known else F.lit(False)
+        if None in dates:
+            touched = touched | F.col("data_obtencao_anp").isNull()
+        touched = F.coalesce(touched, F.lit(False))
+        merged = current.where(touched).unionByName(new_rows)
+    staged = deduplicate_silver(merged)
+    parquet.write_partitioned(staged, stage_path, SILVER_PARTITIONS)
+    stage = parquet.read_parquet(spark, stage_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
+    if current is not None:
+        # A key whose state changed leaves its old partition; if that partition
+        # would end up empty, replacing partitions cannot clear it, so the whole
+        # table is rewritten from a second stage instead (rare).
+        before = current.where(touched).select(*SILVER_PARTITIONS).distinct()
+        after = stage.select(*SILVER_PARTITIONS).distinct()
+        if before.subtract(after).limit(1).count() > 0:
+            whole = current.where(~touched).unionByName(stage)
+            parquet.write_partitioned(whole, f"{stage_path}-full", SILVER_PARTITIONS)
+            full = parquet.read_parquet(spark, f"{stage_path}-full", schema=SILVER_SCHEMA,
+                                        columns=SILVER_COLUMN_NAMES)
+            parquet.write_partitioned(full, silver_path, SILVER_PARTITIONS)
+            return dates
+    parquet.write_dynamic_partitions(stage, silver_path, SILVER_PARTITIONS)
+    return dates
+
+
+def backfill_silver(spark, records: DataFrame, silver_path: str, stage_path: str, first, last,
+                    processed_at: dt.datetime | None = None) -> DataFrame:
+    """Reprocess bronze records of ingestion dates ``first``..``last`` into an
+    existing silver table, keeping the rows of every untouched partition."""
+    chosen = records.where(F.col("ingestion_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    rows = deduplicate_silver(exploded_rows(chosen, processed_at))
+    merge_into_silver(spark, silver_path, rows, stage_path)
+    from stationlake.schemas import SILVER_SCHEMA
+    from stationlake.sources import parquet
+
+    return parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
