@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import contamination, duplicates, html, language, packing, toxicity, urls, warc
+from stationlake.llm import contamination, duplicates, html, language, near, packing, repeats, toxicity, urls, warc
 from stationlake.session import work_dir
 from stationlake.sources.tables import read_table
 
@@ -29,11 +29,21 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 35 words or more that occur elsewhere too."""
+    return repeats.mark_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, which copy of its text stays and how many there are."""
     return duplicates.mark_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates to which every document belongs."""
+    return near.group_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
 def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel | None:
     """Learned from the labelled documents outside fold 1 of 3."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
