@@ -60,8 +60,10 @@ def mark_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.col("row").alias(id_column), F.col("row").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), F.col("digest").alias("text_sha256"))
     maybe = split.where("maybe_repeated").select("row", "digest")
-    groups = maybe.groupBy("digest").agg(F.max("row").alias("keep_id"), F.count("*").alias("group_size"))
-    return unique.unionByName(maybe.join(groups, "digest").select(
+    # Joined by another name, the groups are shuffled anew, which lets adaptive execution split a hot text.
+    groups = maybe.groupBy("digest").agg(F.max("digest").alias("same"), F.max("row").alias("keep_id"),
+                                         F.count("*").alias("group_size")).drop("digest")
+    return unique.unionByName(maybe.join(groups, F.col("digest") == F.col("same")).select(
         F.col("row").alias(id_column), "keep_id", "group_size",
         F.col("row").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256")))
 

@@ -214,13 +214,17 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     nodes = sets.select(F.col("id").alias("node"))
     labels = connected_components(nodes, links)
-    labelled = keyed.join(sets.join(labels, F.col("id") == F.col("node")).drop("node"), "id")
+    # Keys under which components still meet. Those with the same members would only repeat the same pairs.
     mixed = (keyed.join(labels, F.col("id") == F.col("node")).groupBy("key").agg(
-        F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key"))
-    apart = labelled.join(mixed, "key").checkpoint()
+        F.min("label").alias("low"), F.max("label").alias("high"), F.bit_xor(F.xxhash64("id")).alias("members"),
+        F.count("*").alias("n")).where("low != high").groupBy("members", "n").agg(F.min("key").alias("key")))
+    own = keyed.join(mixed.select("key"), "key").groupBy("id").agg(F.collect_list("key").alias("keys"))
+    apart = (own.join(sets, "id").join(labels, F.col("id") == F.col("node")).drop("node")
+             .withColumn("key", F.explode("keys")).checkpoint())
+    first_shared = F.array_min(F.array_intersect("a.keys", "b.keys"))
     across = (apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (
-        F.col("a.label") < F.col("b.label")) & _may_be_similar("a", "b"))
-        .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")).distinct())
+        F.col("a.label") < F.col("b.label")) & _may_be_similar("a", "b") & (F.col("a.key") == first_shared))
+        .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")))
     more = _verified(across, indexed, percent).checkpoint()
     if not more.isEmpty():
         labels = connected_components(nodes, links.unionByName(more))

@@ -71,8 +71,8 @@ def write_archives(pages: DataFrame, folder: str, when: str = "1970-01-01T00:00:
     keyed = pages.select("page_id", "url", "html", F.sha2(payload, 256).alias("digest"))
     # Only payloads that occur again need a first page, so this side stays small.
     first = keyed.where(F.octet_length(payload) >= least_bytes).groupBy("digest").agg(
-        F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = keyed.join(first, "digest", "left").select(
+        F.max("digest").alias("same"), F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("digest", "n")
+    rows = keyed.join(first, F.col("digest") == F.col("same"), "left").select(
         "page_id", "url", "html", F.when(F.col("page_id").eqNullSafe(F.col("first")), None).otherwise(
             F.col("first")).alias("refers_to"))
 
