@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -26,7 +27,7 @@ from stationlake.session import checkpoint_root
 
 CAPACITY = 2048
 END_ID = 0
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 PIECES = "piece int, start long, length long, ids_crc32 long, part int, ordinal long"
 
@@ -60,6 +61,12 @@ class WordTokenizer:
         return flat[at], np.concatenate([[0], ends])[offsets]
 
 
+@cache
+def _word_tokenizer(definition: str) -> WordTokenizer:
+    """One for each Python worker, so that its cached words serve all of the worker's tasks."""
+    return WordTokenizer(definition)
+
+
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_column: str = "doc_id",
                text_column: str = "text") -> DataFrame:
     """Pieces of at most ``capacity`` ids of every document, whose ids are its text's and then the end id.
@@ -73,7 +80,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_col
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches):
-        tokens, seen, part = WordTokenizer(definition.value), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
+        tokens, seen, part = _word_tokenizer(definition.value), np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
         for batch in batches:
             for rows in text_slices(batch, "text", 8 << 20):
                 ids, offsets = tokens.encode(rows["text"])

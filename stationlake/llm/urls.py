@@ -97,9 +97,11 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], url_column:
     Input columns with the names of new ones are replaced.
     """
     kinds = dict.fromkeys(allow, "allow") | dict.fromkeys(block, "block")
-    url, new = F.col(url_column), ["host", "path", "rule", "verdict"]
-    ruled = (pages.select(url.alias("url"), matching_rule(host_of(url), path_of(url), kinds).alias("rule"))
-             .where("rule is not null").select("url", F.col("rule").isin(allow).alias("accepted")).distinct()
+    url, rule, new = F.col(url_column), F.col("rule"), ["host", "path", "rule", "verdict"]
+    # One step for each column, so that what a later one uses several times is computed once.
+    parsed = (pages.drop(*new).withColumns({"host": host_of(url), "path": path_of(url)})
+              .withColumn("rule", matching_rule(F.col("host"), F.col("path"), kinds)))
+    ruled = (parsed.where("rule is not null").select(url.alias("url"), rule.isin(allow).alias("accepted")).distinct()
              .select("accepted", _trigrams(F.col("url")).alias("trigrams"),
                      (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("held")))
     ratios = _log_ratios(ruled.where(~F.col("held")))
@@ -109,7 +111,4 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], url_column:
             return F.aggregate(trigrams, F.lit(0.0), lambda a, t: a + F.get(ratios, t.cast("int"))) / F.size(trigrams)
         least = _least_accepted(ruled.where("held").select("accepted", score(F.col("trigrams")).alias("score")))
         judged = F.when(score(_trigrams(url)) >= least, "allow").otherwise("block")
-    rule = matching_rule(host_of(url), path_of(url), kinds)
-    verdict = F.when(rule.isin(allow), "allow").when(rule.isin(block), "block").otherwise(judged)
-    return pages.select(*(c for c in pages.columns if c not in new), host_of(url).alias("host"),
-                        path_of(url).alias("path"), rule.alias("rule"), verdict.alias("verdict"))
+    return parsed.withColumn("verdict", F.when(rule.isin(allow), "allow").when(rule.isin(block), "block").otherwise(judged))
