@@ -5,30 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A part of degrees:minutes:seconds text: a decimal number with optional white space.
-DMS_PART = r"^\s*([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+# One field of degrees:minutes:seconds text: a decimal number, with white space around it or not.
+DMS_FIELD = r"^\s*([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+DMS_UNITS = (1.0, 60.0, 3600.0)  # degrees, minutes and seconds in a degree
 
 # Mean Earth radius in metres (IUGG), used for great-circle distances.
 EARTH_RADIUS_M = 6371008.8
 
 
-def _part(parts: Column, i: int) -> Column:
-    p = F.get(parts, i)
-    return F.when(p.rlike(DMS_PART), p.try_cast("double"))
+def dms_to_decimal(text: Column | str) -> Column:
+    """Decimal degrees of coordinate text such as '-09:30:00,000' (-9.5).
 
-
-def dms_to_decimal(c: Column | str) -> Column:
-    """Degrees:minutes:seconds text such as '-09:30:00,000' to decimal degrees.
-
-    The sign is negative only when the first character is '-'. Every '-' is
-    dropped, ',' becomes '.', and the text is split on ':'; the first three
-    parts must be decimal numbers (extra parts are ignored), else NULL.
-    No range check is applied.
+    Numbers are read with either decimal sign and without their hyphens; only
+    a hyphen at the very start makes the result negative. NULL unless the
+    first three fields are numbers; further fields and the range do not matter.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    sign = F.when(F.substring(c, 1, 1) == "-", F.lit(-1.0)).otherwise(F.lit(1.0))
-    parts = F.split(F.regexp_replace(F.regexp_replace(c, "-", ""), ",", "."), ":")
-    return sign * (_part(parts, 0) + _part(parts, 1) / 60.0 + _part(parts, 2) / 3600.0)
+    text = F.col(text) if isinstance(text, str) else text
+    fields = F.slice(F.split(F.translate(text, ",-", "."), ":"), 1, len(DMS_UNITS))
+    shares = F.zip_with(fields, F.array(*map(F.lit, DMS_UNITS)),
+                        lambda field, unit: F.when(field.rlike(DMS_FIELD), field.try_cast("double")) / unit)
+    degrees = F.aggregate(shares, F.lit(0.0), lambda total, share: total + share)
+    return F.when(text.startswith("-"), -degrees).otherwise(degrees)
 
 
 def haversine_metres(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -10,16 +10,27 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with at most one point.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A registry date: two-digit day, two-digit month, four-digit year.
 REGISTRY_DATE_FORMAT = "dd/MM/yyyy"
-REGISTRY_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+REGISTRY_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 # A trailing UTC designator or numeric offset on ISO timestamp text.
 ISO_OFFSET = r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
+def parse_json_object(text: Column) -> Column:
+    """Text that is exactly one JSON object, parsed; NULL for anything else.
+
+    The parser ignores what follows the first value. Text after an object
+    breaks the JSON of at least one of an array and an object around it.
+    """
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(text.rlike(r"^\s*\{") & alone, F.try_parse_json(text))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

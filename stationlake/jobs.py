@@ -185,9 +185,9 @@ def _records(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, STATION_RECORDS)
 
 
-def _ingestion_days(records: DataFrame) -> list:
-    """Distinct ingestion days, ascending (one small row per day)."""
-    return [r[0] for r in records.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
+def _latest_day(records: DataFrame):
+    """The latest ingestion day; None in an empty table, which then has no rows before or on it."""
+    return records.agg(F.max("ingestion_date")).first()[0]
 
 
 def distributor_switches(spark: SparkSession, tables: str) -> DataFrame:
@@ -210,7 +210,7 @@ def registry_day_diff(spark: SparkSession, tables: str) -> DataFrame:
 def stale_stations(spark: SparkSession, tables: str) -> DataFrame:
     """Stations absent for more than 30 days before the latest ingestion day."""
     records = _records(spark, tables)
-    latest = records.agg(F.max("ingestion_date")).first()[0]
+    latest = _latest_day(records)
     return history.stale_stations(records, latest, k=30)
 
 
@@ -219,13 +219,13 @@ def station_current_merge(spark: SparkSession, tables: str) -> DataFrame:
     merged first, then the latest day is upserted, then upserted again to show
     the merge is idempotent."""
     records = _records(spark, tables)
-    days = _ingestion_days(records)
+    latest = F.lit(_latest_day(records)).cast("date")
     root = work_dir(spark, "station_current")
     path = parquet.write_version(
-        history.upsert_current(None, records.where(F.col("ingestion_date") < F.lit(days[-1]))), root, 0)
+        history.upsert_current(None, records.where(F.col("ingestion_date") < latest)), root, 0)
     for version in (1, 2):
         current = spark.read.parquet(path)
-        day = records.where(F.col("ingestion_date") == F.lit(days[-1]))
+        day = records.where(F.col("ingestion_date") == latest)
         path = parquet.write_version(history.upsert_current(current, day), root, version)
     return spark.read.parquet(path).select(*history.CURRENT_COLUMNS)
 
@@ -234,12 +234,12 @@ def station_history_scd2(spark: SparkSession, tables: str) -> DataFrame:
     """Dated attribute history: built from every day but the latest, then the
     latest day is merged in, closing the periods it changes."""
     records = _records(spark, tables)
-    days = _ingestion_days(records)
+    latest = F.lit(_latest_day(records)).cast("date")
     root = work_dir(spark, "station_history")
     path = parquet.write_version(
-        history.station_history(records.where(F.col("ingestion_date") < F.lit(days[-1]))), root, 0)
+        history.station_history(records.where(F.col("ingestion_date") < latest)), root, 0)
     merged = history.merge_history_day(spark.read.parquet(path),
-                                       records.where(F.col("ingestion_date") == F.lit(days[-1])))
+                                       records.where(F.col("ingestion_date") == latest))
     path = parquet.write_version(merged, root, 1)
     return spark.read.parquet(path)
 

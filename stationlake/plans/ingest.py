@@ -22,8 +22,8 @@ def ingest_records(pages: DataFrame, probes: DataFrame) -> DataFrame:
 
 def _fetch_summary(pages: DataFrame) -> DataFrame:
     ok = api.succeeded(F.col("http_status"), F.col("body"))
-    n_data = F.coalesce(F.size(F.try_variant_get(F.try_parse_json(F.col("body")), "$.data",
-                                                 "array<variant>")), F.lit(0)).cast("bigint")
+    data = F.try_variant_get(F.try_parse_json(F.col("body")), "$.data", "array<variant>")
+    n_data = F.when(data.isNull(), 0).otherwise(F.size(data)).cast("bigint")
     latest = F.max(F.struct("requested_at", "fetch_id", "http_status", "error"))
     latest_ok = F.max(F.when(ok, F.struct("requested_at", "fetch_id", n_data.alias("n"))))
     return pages.groupBy("run_id", "page_number").agg(

@@ -47,7 +47,7 @@ def date_parse_failures(records: DataFrame) -> DataFrame:
 
 def cnpj_format_issues(records: DataFrame) -> DataFrame:
     """Tax ids that are not exactly 14 ASCII digits, with their digits-only form."""
-    bad = records.where(F.col("cnpj").isNotNull() & ~F.col("cnpj").rlike("^[0-9]{14}$"))
+    bad = records.where(F.col("cnpj").isNotNull() & ~F.col("cnpj").rlike(r"^[0-9]{14}\z"))
     agg = bad.groupBy("cnpj").agg(F.count(F.lit(1)).alias("occurrences"))
     digits = F.regexp_replace("cnpj", "[^0-9]", "")
     return agg.select("cnpj", digits.alias("digits"), (F.length(digits) == 14).alias("digits_ok"),

@@ -77,10 +77,10 @@ def consistency_checks(silver: DataFrame, marts: dict[str, DataFrame]) -> DataFr
                               allowMissingColumns=True)
     agree = both.agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"), F.max("n").alias("n"),
                      F.max("s").alias("s"))
-    tol = F.lit(1e-9) * F.greatest(F.abs(F.col("s")), F.lit(1.0))
+    tol = F.lit(1e-9) * F.abs("s")
     capacity = agree.select(
         F.lit("capacity_totals_agree").alias("check"),
-        F.coalesce(((F.col("hi") - F.col("s")) <= tol) & ((F.col("s") - F.col("lo")) <= tol),
+        F.coalesce((F.col("n") == len(totals)) & ((F.col("hi") - F.col("s")) <= tol) & ((F.col("s") - F.col("lo")) <= tol),
                    F.col("s").isNull() & (F.col("n") == 0)).alias("passed"))
     valid = marts["geo_quality"].agg(F.coalesce(
         F.bool_and(F.col("postos_geo_validos") <= F.col("total_postos")), F.lit(True)).alias("passed"))

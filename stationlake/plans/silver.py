@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -189,7 +190,7 @@ def silver_job(spark, lines: DataFrame, silver_path: str, quarantine_path: str,
 
     chosen = bronze.only_dates(lines, dates)
     bad = bronze.quarantined_lines(chosen)
-    bad.repartition("ingestion_date").write.mode("overwrite").partitionBy("ingestion_date").parquet(
+    bad.hint("rebalance", F.col("ingestion_date")).write.mode("overwrite").partitionBy("ingestion_date").parquet(
         quarantine_path)
     rows = silver_stations(bronze.bronze_records(chosen), processed_at)
     parquet.write_partitioned(rows, silver_path, SILVER_PARTITIONS)
@@ -203,48 +204,42 @@ def _path_exists(spark, path: str) -> bool:
     return fs.exists(p)
 
 
-def merge_into_silver(spark, silver_path: str, new_rows: DataFrame, stage_path: str) -> list:
+def merge_into_silver(spark, silver_path: str, new_rows: DataFrame, stage_path: str) -> None:
     """Upsert deduplicated rows into the partitioned silver table.
 
     The key includes the obtained date, so only partitions of the dates in
-    ``new_rows`` can change: their current rows are read (partition pruning),
-    merged with the new rows under the silver order, staged to
-    ``stage_path`` and then written back with dynamic partition overwrite,
-    which replaces those partitions and keeps every other one. Merging is
-    idempotent, so a retried batch gives the same table. Returns the dates."""
+    ``new_rows`` can change. Their current rows are merged with the new ones
+    and staged to ``stage_path``, which belongs to this batch; then they
+    replace those partitions. A retry that finds the stage complete publishes
+    from it and does not merge again, so a crash while publishing loses
+    nothing. A partition that all its rows have left is overwritten with an
+    empty file; no other partition is touched."""
     from stationlake.schemas import SILVER_PARTITIONS, SILVER_SCHEMA
     from stationlake.sources import parquet
 
-    dates = [r[0] for r in new_rows.select("data_obtencao_anp").distinct().collect()]
-    current = None
-    touched = F.lit(False)
-    merged = new_rows
-    if _path_exists(spark, silver_path):
-        current = parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
-        known = [d for d in dates if d is not None]
-        touched = F.col("data_obtencao_anp").isin(known) if known else F.lit(False)
-        if None in dates:
-            touched = touched | F.col("data_obtencao_anp").isNull()
-        touched = F.coalesce(touched, F.lit(False))
-        merged = current.where(touched).unionByName(new_rows)
-    staged = deduplicate_silver(merged)
-    parquet.write_partitioned(staged, stage_path, SILVER_PARTITIONS)
-    stage = parquet.read_parquet(spark, stage_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
-    if current is not None:
-        # A key whose state changed leaves its old partition; if that partition
-        # would end up empty, replacing partitions cannot clear it, so the whole
-        # table is rewritten from a second stage instead (rare).
-        before = current.where(touched).select(*SILVER_PARTITIONS).distinct()
-        after = stage.select(*SILVER_PARTITIONS).distinct()
-        if before.subtract(after).limit(1).count() > 0:
-            whole = current.where(~touched).unionByName(stage)
-            parquet.write_partitioned(whole, f"{stage_path}-full", SILVER_PARTITIONS)
-            full = parquet.read_parquet(spark, f"{stage_path}-full", schema=SILVER_SCHEMA,
-                                        columns=SILVER_COLUMN_NAMES)
-            parquet.write_partitioned(full, silver_path, SILVER_PARTITIONS)
-            return dates
+    def read(path: str) -> DataFrame:
+        return parquet.read_parquet(spark, path, schema=SILVER_SCHEMA)
+
+    exists = _path_exists(spark, silver_path)
+    if not _path_exists(spark, f"{stage_path}/_SUCCESS"):
+        merged = new_rows
+        if exists:
+            dates = new_rows.select(F.col("data_obtencao_anp").alias("d")).distinct()
+            current = read(silver_path).select(SILVER_COLUMN_NAMES)
+            merged = current.join(dates, F.col("data_obtencao_anp").eqNullSafe(F.col("d")), "left_semi").unionByName(new_rows)
+        parquet.write_partitioned(deduplicate_silver(merged), stage_path, SILVER_PARTITIONS)
+    stage = read(stage_path).select(SILVER_COLUMN_NAMES)
+    left = []
+    if exists:
+        folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1).alias("folder")
+        held = read(silver_path).select(*SILVER_PARTITIONS, folder).distinct()
+        kept = stage.select(*SILVER_PARTITIONS).distinct()
+        same_date = held["data_obtencao_anp"].eqNullSafe(kept["data_obtencao_anp"])
+        left = [r["folder"] for r in held.join(kept, same_date, "left_semi").join(
+            kept, same_date & held["uf"].eqNullSafe(kept["uf"]), "left_anti").select("folder").collect()]
     parquet.write_dynamic_partitions(stage, silver_path, SILVER_PARTITIONS)
-    return dates
+    for folder in left:
+        stage.drop(*SILVER_PARTITIONS).limit(0).write.mode("overwrite").parquet(unquote(folder))
 
 
 def backfill_silver(spark, records: DataFrame, silver_path: str, stage_path: str, first, last,

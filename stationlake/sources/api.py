@@ -14,6 +14,8 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.functions.text import parse_json_object
+
 _NUMBER = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 # Pages assumed when the probe has no usable totals, when it failed, and rows
@@ -23,13 +25,9 @@ FAILED_PROBE_PAGES = 100
 DEFAULT_PAGE_SIZE = 100
 
 
-def is_json_object(text: Column) -> Column:
-    return F.try_parse_json(text).isNotNull() & text.rlike(r"^\s*\{")
-
-
 def succeeded(status: Column, body: Column) -> Column:
     """A response counts when its status is 200 and its body is a JSON object."""
-    return F.coalesce((status == 200) & is_json_object(body), F.lit(False))
+    return F.coalesce((status == 200) & parse_json_object(body).isNotNull(), F.lit(False))
 
 
 def _count(v: Column, field: str) -> tuple[Column, Column]:
@@ -68,7 +66,8 @@ def plan_pages(probes: DataFrame) -> DataFrame:
 
 def utc_iso_text(ts: Column) -> Column:
     """An instant as ISO text in UTC without offset: yyyy-MM-ddTHH:mm:ss.ffffff."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    wall = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
     return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
 
 
@@ -102,7 +101,7 @@ def write_jsonl(records: DataFrame, root: str, text_col: str = "record",
     """Land records as JSON Lines under ``root/ingestion_date=<date>/``. Only the
     dates present are replaced, so a rerun leaves other days untouched."""
     (records.select(F.col(text_col).alias("value"), date_col)
-     .repartition(date_col)
+     .hint("rebalance", F.col(date_col))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).text(root))
 

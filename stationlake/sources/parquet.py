@@ -13,7 +13,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       mode: str = "overwrite", compression: str = "snappy") -> None:
     """Hive-partitioned Parquet. ``rebalance`` spreads large partitions over
     tasks while keeping files per folder few; AQE sizes the shuffle."""
-    (df.repartition(*partition_cols)
+    (df.hint("rebalance", *map(F.col, partition_cols))
        .write.mode(mode)
        .option("compression", compression)
        .partitionBy(*partition_cols)
@@ -32,7 +32,7 @@ def write_plain(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def write_dynamic_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``, keeping every other folder."""
-    (df.repartition(*partition_cols)
+    (df.hint("rebalance", *map(F.col, partition_cols))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
@@ -57,8 +57,11 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
                    partition_cols: Sequence[str] = ()) -> str:
     """Expose a Parquet folder as an external catalog table and discover its
-    partitions, so SQL filters on partition columns prune folders. Dropping the
-    previous definition removes metadata only; files are untouched."""
+    partitions, so SQL filters on partition columns prune folders. A previous
+    external table of that name is redefined, its files untouched; a managed
+    one is refused, since dropping it would delete its data."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"{name} is a managed table; choose another name")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
