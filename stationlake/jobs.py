@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.plans import analytics, gold, history, identity, ingest, quality, serving, silver
+from stationlake.plans import analytics, gold, history, identity, ingest, prices, quality, serving, silver, units
 from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_SCHEMA
 from stationlake.session import checkpoint_root, work_dir
 from stationlake.sources import api, bronze, parquet
 from stationlake.sources.tables import (
     BRONZE_LINES,
     PAGE_PROBES,
+    PRICE_SURVEYS,
     REGISTRY_PAGES,
     STATION_RECORDS,
+    UNIT_SPELLINGS,
     read_table,
 )
 
@@ -259,7 +261,7 @@ def bronze_quarantine(spark: SparkSession, tables: str) -> DataFrame:
     """Unreadable bronze lines, written beside the bronze folders and read back."""
     path = f"{work_dir(spark, 'bronze')}/_quarantine"
     bad = bronze.quarantined_lines(_lines(spark, tables))
-    bad.repartition("ingestion_date").write.mode("overwrite").partitionBy("ingestion_date").parquet(path)
+    bad.hint("rebalance", F.col("ingestion_date")).write.mode("overwrite").partitionBy("ingestion_date").parquet(path)
     return spark.read.schema(bad.schema).parquet(path).select(*bad.columns)
 
 
@@ -367,3 +369,57 @@ def colocated_station_clusters(spark: SparkSession, tables: str) -> DataFrame:
     checkpoint_root(spark)
     profiles = gold.station_profile(_silver(spark, tables))
     return identity.colocated_station_clusters(profiles, 30.0)
+
+
+# ---- whole runs ----------------------------------------------------------------
+
+def refresh_gold(spark: SparkSession, tables: str) -> DataFrame:
+    """Rebuild every mart and view from silver and report what was published."""
+    published = serving.refresh_gold(spark, _silver(spark, tables), work_dir(spark, "gold"))
+    return serving.published_totals(spark, published)
+
+
+def registry_to_gold(spark: SparkSession, tables: str) -> DataFrame:
+    """From fetched API responses to landed bronze files, silver, marts and views; returns the station profiles."""
+    root = work_dir(spark, "registry")
+    records = ingest.ingest_records(read_table(spark, tables, REGISTRY_PAGES), read_table(spark, tables, PAGE_PROBES))
+    api.write_jsonl(records, f"{root}/bronze")
+    lines = bronze.read_bronze_text(spark, f"{root}/bronze")
+    clean = silver.silver_job(spark, lines, f"{root}/silver", f"{root}/quarantine")
+    published = serving.refresh_gold(spark, clean, f"{root}/gold")
+    return spark.table(published["station_profile"]).select(gold.station_profile(clean).columns)
+
+
+# ---- units and prices ------------------------------------------------------------
+
+def capacity_by_unit_normalised(spark: SparkSession, tables: str) -> DataFrame:
+    return units.capacity_by_unit_normalised(_silver(spark, tables), read_table(spark, tables, UNIT_SPELLINGS))
+
+
+def product_mix_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    return units.product_mix_by_city(_silver(spark, tables), read_table(spark, tables, UNIT_SPELLINGS))
+
+
+def _prices(spark: SparkSession, tables: str) -> DataFrame:
+    return prices.price_silver(read_table(spark, tables, PRICE_SURVEYS))
+
+
+def price_silver(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean prices as published by state and day; rejected survey rows are stored beside them."""
+    root = work_dir(spark, "prices")
+    prices.rejected_prices(read_table(spark, tables, PRICE_SURVEYS)).write.parquet(f"{root}/quarantine")
+    clean = _prices(spark, tables)
+    parquet.write_partitioned(clean, f"{root}/silver", ["uf", "data_coleta"])
+    return parquet.read_parquet(spark, f"{root}/silver", schema=clean.schema, columns=clean.columns)
+
+
+def station_price_history(spark: SparkSession, tables: str) -> DataFrame:
+    return prices.station_price_history(_prices(spark, tables))
+
+
+def price_by_city_week(spark: SparkSession, tables: str) -> DataFrame:
+    return prices.price_by_city_week(_prices(spark, tables))
+
+
+def price_by_distributor(spark: SparkSession, tables: str) -> DataFrame:
+    return prices.price_by_distributor(_prices(spark, tables), history.station_history(_records(spark, tables)))

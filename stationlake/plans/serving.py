@@ -19,6 +19,14 @@ MART_VIEWS = {
     "temporal_trend": "vw_temporal",
 }
 
+VIEW_NAMES = {
+    "station_profile": "view_stations",
+    "product_capacity": "view_capacity",
+    "distributor_footprint": "view_distributors",
+    "geo_quality": "view_geo_quality",
+    "temporal_trend": "view_temporal",
+}
+
 
 def _quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -96,18 +104,32 @@ def consistency_checks(silver: DataFrame, marts: dict[str, DataFrame]) -> DataFr
             .unionByName(non_empty.select(F.lit("silver_not_empty").alias("check"), "passed")))
 
 
+CAPACITY_COLUMNS = ("tancagem_total_posto", "capacidade_estatica_total", "capacidade_total")
+
+
 def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str, state: str = "AL") -> dict[str, str]:
     """Check silver, rebuild all seven marts from one persisted scan, publish
-    them as tables and replace the state views. Returns mart -> table."""
+    them as tables and then replace the state views. Returns the table or view
+    of each mart name and view name."""
     require_non_empty(silver, "silver")
     used = silver.persist()
     try:
-        tables = {}
-        for mart, build in gold.MART_BUILDERS.items():
-            df = build(used)
-            tables[mart] = publish_mart(spark, mart, df, f"{gold_root.rstrip('/')}/{gold.MART_TABLES[mart]}")
-            if mart in MART_VIEWS:
-                publish_view(spark, mart, df.columns, state)
-        return tables
+        built = {mart: build(used) for mart, build in gold.MART_BUILDERS.items()}
+        published = {mart: publish_mart(spark, mart, df, f"{gold_root.rstrip('/')}/{gold.MART_TABLES[mart]}")
+                     for mart, df in built.items()}
     finally:
         used.unpersist()
+    return published | {view: publish_view(spark, mart, built[mart].columns, state) for mart, view in VIEW_NAMES.items()}
+
+
+def published_totals(spark: SparkSession, published: dict[str, str]) -> DataFrame:
+    """Rows and capacity of every published mart and view, read back."""
+    found = None
+    for name, table in published.items():
+        df = spark.table(table)
+        capacity = next((F.sum(c) for c in CAPACITY_COLUMNS if c in df.columns), F.lit(None).cast("double"))
+        kind = "view" if name in VIEW_NAMES.values() else "mart"
+        row = df.agg(F.count("*").alias("rows"), capacity.alias("capacidade")).select(
+            F.lit(name).alias("name"), F.lit(kind).alias("kind"), "rows", "capacidade")
+        found = row if found is None else found.unionByName(row)
+    return found

@@ -10,6 +10,8 @@ STATION_RECORDS = "station_records"
 BRONZE_LINES = "bronze_lines"
 PAGE_PROBES = "page_probes"
 REGISTRY_PAGES = "registry_pages"
+PRICE_SURVEYS = "price_surveys"
+UNIT_SPELLINGS = "unit_spellings"
 
 
 def table_path(root: str, name: str) -> str:
