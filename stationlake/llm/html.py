@@ -91,6 +91,10 @@ class TreeBuilder(HTMLParser):
         elif tag != "html":
             self._close_nearest(frozenset({tag}), frozenset({"table"}) if tag in TABLE_PARTS else SCOPES)
 
+    def parse_marked_section(self, i, report=1):
+        """Sections such as <![if]> are comments in HTML, up to the next >."""
+        return self.parse_bogus_comment(i)
+
     def handle_data(self, data):
         self.open[-1].children.append(data)
 

@@ -58,22 +58,25 @@ def features(gains: list[int]) -> tuple[float, float, float]:
 
 
 def _contents(sample: DataFrame, text: str, most: int = 2000, common: int = 6000) -> tuple[bytes, bytes]:
-    """Dictionary contents: common ordinary words, and words that are at least eight times as frequent in toxic text.
+    """Dictionary contents: common ordinary words, and what is at least eight times as frequent in toxic text.
 
-    A word counts once for each pair of neighbours, so copies of one text add nothing.
+    The latter are words and their first four or five letters, so inflected
+    forms that are rare themselves add up. Each counts once for each pair of neighbours, so copies of one text add nothing.
     """
     words = F.split(F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "), F.lit(" ")), " +")
     around = F.transform(F.sequence(F.lit(2), F.size("words") - 1), lambda i: F.struct(
         F.element_at("words", i).alias("word"),
         F.xxhash64(F.element_at("words", i - 1), F.element_at("words", i + 1)).alias("around")))
     uses = (sample.select("toxic", words.alias("words")).where(F.size("words") > 2)
-            .select("toxic", F.explode(around).alias("use")).select("toxic", "use.*").distinct()
+            .select("toxic", F.explode(around).alias("use")).select("toxic", "use.*")
+            .select("toxic", "around", F.explode(F.array_distinct(F.array(
+                "word", F.substring("word", 1, 5), F.substring("word", 1, 4)))).alias("word")).distinct()
             .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
             .checkpoint())
     total = uses.agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("b"), F.coalesce(F.sum("good"), F.lit(0)).alias("g")).first()
     ratio = (F.col("bad") + 0.5) / (total["b"] + 1) / ((F.col("good") + 0.5) / (total["g"] + 1))
     toxic = (uses.where((F.col("bad") >= 3) & (ratio > 8)).withColumn("weight", F.col("bad") * F.log(ratio))
-             .where("weight > 20").orderBy(F.desc("weight"), "word").limit(most).collect())
+             .where("weight > 60").orderBy(F.desc("weight"), "word").limit(most).collect())
     ordinary = uses.where("good > 0").orderBy(F.desc("good"), "word").limit(common).collect()
     # The end of a dictionary is cheapest to refer to, so the most telling words stand last.
     def join(rows):

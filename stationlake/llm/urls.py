@@ -76,15 +76,19 @@ def _log_ratios(training: DataFrame) -> Column | None:
 
 
 def _least_accepted(scored: DataFrame) -> float:
-    """The score that best parts accepted from rejected URLs, both kinds weighing the same."""
+    """The score that best parts accepted from rejected URLs, both kinds weighing the same.
+
+    It lies halfway between the scores on either side.
+    """
     steps = scored.groupBy(F.round("score", 2).alias("score")).agg(
         F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
     up = Window.partitionBy(F.lit(0)).orderBy("score")
     every = Window.partitionBy(F.lit(0))
     right = (F.sum("good").over(every) - F.sum("good").over(up) + F.col("good")) / F.sum("good").over(every) + (
         F.sum("bad").over(up) - F.col("bad")) / F.greatest(F.sum("bad").over(every), F.lit(1))
-    best = steps.select("score", right.alias("right")).orderBy(F.desc("right"), "score").first()
-    return best["score"] - 0.005 if best and best["right"] is not None else 0.0
+    middle = (F.col("score") + F.coalesce(F.lag("score").over(up), F.col("score"))) / 2
+    best = steps.select(middle.alias("middle"), right.alias("right")).orderBy(F.desc("right"), "middle").first()
+    return best["middle"] if best and best["right"] is not None else 0.0
 
 
 def judge_urls(pages: DataFrame, allow: list[str], block: list[str], url_column: str = "url") -> DataFrame:
