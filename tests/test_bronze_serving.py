@@ -100,6 +100,6 @@ def test_refresh_gold_refuses_empty_silver(spark, sf001, scratch_dir):
 
 def test_refresh_gold_publishes_views(spark, sf001, scratch_dir):
     tables = serving.refresh_gold(spark, jobs.silver_stations(spark, sf001), scratch_dir, state="SE")
-    assert set(tables) == set(gold.MART_TABLES)
+    assert set(tables) == set(gold.MART_TABLES) | set(serving.VIEW_NAMES.values())
     assert spark.table("vw_postos_se").where("uf <> 'SE'").count() == 0
     assert spark.table("vw_temporal").count() == spark.table("tb_gold_temporal").count()

@@ -15,9 +15,13 @@ def test_history_matches_reference(spark, data_root, folder, name):
     assert_same_rows(getattr(jobs, name)(spark, d), duck(d), history.HISTORY_SQL[name])
 
 
+def _days(records):
+    return sorted(r[0] for r in records.select("ingestion_date").distinct().collect())
+
+
 def test_current_merge_day_by_day_equals_all_at_once(spark, sf001):
     records = spark.read.parquet(f"{sf001}/station_records.parquet")
-    days = jobs._ingestion_days(records)[-4:]
+    days = _days(records)[-4:]
     base = records.where(F.col("ingestion_date") < F.lit(days[0]))
     current = history.upsert_current(None, base).checkpoint()
     for d in days:
@@ -28,7 +32,7 @@ def test_current_merge_day_by_day_equals_all_at_once(spark, sf001):
 
 def test_history_merge_day_by_day_equals_bulk(spark, sf001):
     records = spark.read.parquet(f"{sf001}/station_records.parquet")
-    days = jobs._ingestion_days(records)[-5:]
+    days = _days(records)[-5:]
     hist = history.station_history(records.where(F.col("ingestion_date") < F.lit(days[0]))).checkpoint()
     for d in days + days[-1:]:
         hist = history.merge_history_day(hist, records.where(F.col("ingestion_date") == F.lit(d))).checkpoint()
