@@ -9,10 +9,11 @@ then take the places of their length in order, in parallel.
 
 from __future__ import annotations
 
+import os
 import zlib
+from array import array
 from collections import Counter
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from stationlake.session import checkpoint_root
 CAPACITY = 2048
 END_ID = 0
 CACHED_WORDS = 500_000
+WORDS_AT_ONCE = 10_000
 
 PIECES = "piece int, start long, length long, ids_crc32 long, part int, ordinal long"
 
@@ -35,8 +37,8 @@ PIECES = "piece int, start long, length long, ids_crc32 long, part int, ordinal
 class WordTokenizer:
     """Token ids of whole texts for a tokenizer that never joins words across white space.
 
-    Each distinct word of a slice is encoded once; frequent ones stay in a
-    cache of bounded size.
+    Each distinct word of a slice is encoded once; the first ones stay in a
+    cache of bounded size. Ids are held as packed bytes, a few for each word.
     """
 
     def __init__(self, definition: str):
@@ -47,12 +49,16 @@ class WordTokenizer:
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = lists.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.cache]
-        fresh = {w: e.ids for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
-        ids = [fresh[w] if w in fresh else self.cache[w] for w in distinct]
-        self.cache.update(list(fresh.items())[:CACHED_WORDS - len(self.cache)])
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
+        ids = [self.cache.get(w) for w in distinct]
+        new = [i for i, known in enumerate(ids) if known is None]
+        for first in range(0, len(new), WORDS_AT_ONCE):
+            part = new[first:first + WORDS_AT_ONCE]
+            coded_words = self.tokenizer.encode_batch_fast([distinct[i] for i in part], add_special_tokens=False)
+            for i, word in zip(part, coded_words, strict=True):
+                ids[i] = array("I", word.ids).tobytes()
+        self.cache.update((distinct[i], ids[i]) for i in new[:CACHED_WORDS - len(self.cache)])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         words = coded.indices.to_numpy()
         long = sizes[words]
         ends = np.cumsum(long)
@@ -64,6 +70,7 @@ class WordTokenizer:
 @cache
 def _word_tokenizer(definition: str) -> WordTokenizer:
     """One for each Python worker, so that its cached words serve all of the worker's tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only contend for it
     return WordTokenizer(definition)
 
 
