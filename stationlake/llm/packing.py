@@ -57,14 +57,11 @@ class WordTokenizer:
             for i, word in zip(part, coded_words, strict=True):
                 ids[i] = array("I", word.ids).tobytes()
         self.cache.update((distinct[i], ids[i]) for i in new[:CACHED_WORDS - len(self.cache)])
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), np.uint32)
-        words = coded.indices.to_numpy()
-        long = sizes[words]
-        ends = np.cumsum(long)
-        at = np.repeat((np.cumsum(sizes) - sizes)[words] - (ends - long), long) + np.arange(int(long.sum()))
+        joined = pa.array(ids, pa.large_binary()).take(coded.indices)
+        _, ends, data = joined.buffers()
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        return flat[at], np.concatenate([[0], ends])[offsets]
+        return (np.frombuffer(data or b"", np.uint32),
+                np.frombuffer(ends, np.int64, len(joined) + 1)[offsets] // 4)
 
 
 @cache
