@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections import Counter
+from collections.abc import Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,35 +30,61 @@ from stationlake.session import checkpoint_root
 CAPACITY = 2048
 END_ID = 0
 CACHED_WORDS = 500_000
-WORDS_AT_ONCE = 10_000
+WORDS_AT_ONCE = 1_000
+BAR = "|"
+# A letter or digit, then only ASCII punctuation (but no bar) up to the word's end. İ is left out: its lower case ends in a mark.
+PUNCTUATED = r"(?s)^(?P<stem>.*[0-9a-zÀ-ÖØ-öø-įı-ɏ])(?P<tail>[!-/:-@\[-`{}~]+)$"
 
 PIECES = "piece int, start long, length long, ids_crc32 long, part int, ordinal long"
 
 
 class WordTokenizer:
-    """Token ids of whole texts for a tokenizer that never joins words across white space.
+    """Token ids of whole texts for a tokenizer that drops white space, ignores case and parts letters from punctuation.
 
-    Each distinct word of a slice is encoded once; the first ones stay in a
-    cache of bounded size. Ids are held as packed bytes, a few for each word.
+    Each distinct word of a slice is encoded once, without its case and apart
+    from punctuation at its end; the first ones stay in a cache of bounded
+    size. Ids are held as packed bytes, a few for each word. Words with a bar
+    are encoded alone and as they are, for special tokens have bars.
     """
 
     def __init__(self, definition: str):
         self.tokenizer, self.cache = Tokenizer.from_str(definition), {}
+        apart = [self._ids([x])[0] for x in ("a", "b", ".", BAR)]
+        if self._ids([f"A b. {BAR}"])[0] != [x for ids in apart for x in ids] or len(apart[-1]) != 1:
+            raise ValueError("the tokenizer must drop white space, ignore case and part letters from punctuation")
+        self.bar = apart[-1][0]
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Every word with its ids. Words are encoded in one text, with a bar after each, which costs less."""
+        plain = [w for w in words if BAR not in w]
+        for first in range(0, len(plain), WORDS_AT_ONCE):
+            part = plain[first:first + WORDS_AT_ONCE]
+            ids = np.array(self._ids(["".join(f"{w} {BAR} " for w in part)])[0], np.uint32)
+            ends = np.flatnonzero(ids == self.bar)
+            data, starts = ids.tobytes(), [0, *(ends[:-1] + 1).tolist()]
+            yield from ((w, data[4 * a:4 * b]) for w, a, b in zip(part, starts, ends.tolist(), strict=True))
+        others = [w for w in words if BAR in w]
+        yield from ((w, np.array(ids, np.uint32).tobytes()) for w, ids in zip(others, self._ids(others), strict=True))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and where each text's ids begin (and the last end)."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = lists.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        ids = [self.cache.get(w) for w in distinct]
-        new = [i for i, known in enumerate(ids) if known is None]
-        for first in range(0, len(new), WORDS_AT_ONCE):
-            part = new[first:first + WORDS_AT_ONCE]
-            coded_words = self.tokenizer.encode_batch_fast([distinct[i] for i in part], add_special_tokens=False)
-            for i, word in zip(part, coded_words, strict=True):
-                ids[i] = array("I", word.ids).tobytes()
-        self.cache.update((distinct[i], ids[i]) for i in new[:CACHED_WORDS - len(self.cache)])
-        joined = pa.array(ids, pa.large_binary()).take(coded.indices)
+        words = coded.dictionary
+        words = pc.if_else(pc.match_substring(words, BAR), words, pc.ascii_lower(words))
+        found = pc.extract_regex(words, PUNCTUATED)
+        stems = pc.coalesce(pc.struct_field(found, "stem"), words)
+        tails = pc.fill_null(pc.struct_field(found, "tail"), "")
+        parts = pa.concat_arrays([stems, tails]).dictionary_encode()
+        distinct = parts.dictionary.to_pylist()
+        new = dict(self._encode_words([w for w in distinct if w not in self.cache]))
+        ids = pa.array([new[w] if w in new else self.cache[w] for w in distinct], pa.large_binary()).take(parts.indices)
+        self.cache.update(islice(new.items(), CACHED_WORDS - len(self.cache)))
+        whole = pc.binary_join_element_wise(ids[:len(words)], ids[len(words):], pa.scalar(b"", pa.large_binary()))
+        joined = whole.take(coded.indices)
         _, ends, data = joined.buffers()
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         return (np.frombuffer(data or b"", np.uint32),

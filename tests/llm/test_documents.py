@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -119,6 +120,18 @@ def test_packing(spark, odd_texts):
     assert len(sequences) <= -(-sum(r["length"] for r in rows) // 2048) + 1
 
 
+def test_token_ids_of_odd_words():
+    text = ("It's. ISN'T, a|b. a|. | <|endoftext|> x<|endoftext|>. <|ENDOFTEXT|>, É. ×. a÷. 1,2.. İ. K. a\xa0b. "
+            "ΟΣ. x̸. don' 's. ''s `~. ǀ!. x²; \x00. ñ!!'t a.b. ¿a?")
+    whole, texts = Tokenizer.from_file(TOKENIZER), [text, None, "", " ", *text.split(" ")]
+    with open(TOKENIZER, encoding="utf-8") as file:
+        tokens = packing.WordTokenizer(file.read())
+    for _ in range(2):  # the second time from the cache
+        ids, at = tokens.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == [
+            whole.encode(x or "", add_special_tokens=False).ids for x in texts]
+
+
 def test_plans_use_every_piece_and_fill_sequences():
     counts = np.random.default_rng(0).integers(0, 900, 2049)
     counts[0] = 0
