@@ -218,12 +218,13 @@ def group_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
     mixed = (keyed.join(labels, F.col("id") == F.col("node")).groupBy("key").agg(
         F.min("label").alias("low"), F.max("label").alias("high"), F.bit_xor(F.xxhash64("id")).alias("members"),
         F.count("*").alias("n")).where("low != high").groupBy("members", "n").agg(F.min("key").alias("key")))
-    own = keyed.join(mixed.select("key"), "key").groupBy("id").agg(F.collect_list("key").alias("keys"))
-    apart = (own.join(sets, "id").join(labels, F.col("id") == F.col("node")).drop("node")
-             .withColumn("key", F.explode("keys")).checkpoint())
-    first_shared = F.array_min(F.array_intersect("a.keys", "b.keys"))
-    across = (apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (
-        F.col("a.label") < F.col("b.label")) & _may_be_similar("a", "b") & (F.col("a.key") == first_shared))
+    own = keyed.join(mixed.select("key"), "key").groupBy("id").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    apart = own.join(sets, "id").join(labels, F.col("id") == F.col("node")).drop("node").checkpoint()
+    # Each key takes the lesser ones along, so that a pair is compared under the first key it shares only.
+    by_key = apart.select("id", "n_shingles", "sketch", "label", "keys", F.posexplode("keys").alias("place", "key")).select(
+        "id", "n_shingles", "sketch", "label", "key", F.slice("keys", F.lit(1), F.col("place")).alias("lesser"))
+    across = (by_key.alias("a").join(by_key.alias("b"), (F.col("a.key") == F.col("b.key")) & (
+        F.col("a.label") < F.col("b.label")) & _may_be_similar("a", "b") & ~F.arrays_overlap("a.lesser", "b.lesser"))
         .select(F.col("a.id").alias("src"), F.col("b.id").alias("dst")))
     more = _verified(across, indexed, percent).checkpoint()
     if not more.isEmpty():
