@@ -346,6 +346,16 @@ def ingest_registry(spark: SparkSession, tables: str) -> DataFrame:
     return stored
 
 
+def fetch_registry(spark: SparkSession, tables: str) -> DataFrame:
+    """Records of all planned pages with up to two retries each; pages that never succeeded are stored as a report."""
+    pages = read_table(spark, tables, REGISTRY_PAGES)
+    path = work_dir(spark, "fetch_registry")
+    ingest.successful_attempts(read_table(spark, tables, PAGE_PROBES), pages).write.parquet(f"{path}/attempts")
+    attempts = spark.read.parquet(f"{path}/attempts")
+    attempts.where("attempt IS NULL").select("run_id", "page_number").write.parquet(f"{path}/missing_pages")
+    return ingest.fetched_records(pages, attempts, on_error="skip")
+
+
 def ingest_resume(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.pages_to_resume(read_table(spark, tables, PAGE_PROBES),
                                   read_table(spark, tables, REGISTRY_PAGES))

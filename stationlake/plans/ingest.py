@@ -3,7 +3,7 @@ pages still missing after a partial run, and a per-page status report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.sources import api
@@ -57,6 +57,34 @@ def page_fetch_status(probes: DataFrame, pages: DataFrame) -> DataFrame:
                     "records", "last_status", "last_error")
 
 
+def successful_attempts(probes: DataFrame, pages: DataFrame, retries: int = 2) -> DataFrame:
+    """Per planned page its first successful attempt (counted from 1) and that one's ``fetch_id``.
+
+    Both are NULL if none of the first ``retries`` + 1 attempts succeeded."""
+    order = Window.partitionBy("run_id", "page_number").orderBy("requested_at", "fetch_id")
+    tried = pages.select("run_id", "page_number", "fetch_id", "requested_at",
+                         api.succeeded(F.col("http_status"), F.col("body")).alias("ok")).withColumn(
+        "attempt", F.row_number().over(order))
+    first = (tried.where(F.col("ok") & (F.col("attempt") <= retries + 1)).groupBy("run_id", "page_number")
+             .agg(F.min(F.struct("attempt", "fetch_id")).alias("first")))
+    plan = api.plan_pages(probes).select("run_id", "page_number")
+    return plan.join(first, ["run_id", "page_number"], "left").select("run_id", "page_number", "first.*")
+
+
+def fetched_records(pages: DataFrame, attempts: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Stamped records of every planned page, each page counted once, from its successful attempt.
+
+    With ``on_error='fail'`` pages that never succeeded end the job with an
+    error; with ``'skip'`` they are left out."""
+    if on_error not in ("fail", "skip"):
+        raise ValueError("on_error must be 'fail' or 'skip'")
+    if on_error == "fail" and (lost := attempts.where("attempt IS NULL").count()):
+        raise RuntimeError(f"{lost} planned pages have no successful response")
+    got = attempts.where("attempt IS NOT NULL").select("fetch_id", "attempt")
+    return api.page_records(pages).join(got, "fetch_id").select(
+        "run_id", "page_number", "element_index", "attempt", "fetch_id", "record")
+
+
 # Reference SQL (DuckDB dialect) over ``page_probes`` and ``registry_pages``.
 _NUM = "('UBIGINT', 'BIGINT', 'DOUBLE')"
 

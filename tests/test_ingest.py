@@ -98,3 +98,21 @@ def test_fetch_status_covers_plan_and_fetches(spark, sf001):
     assert status.count() == plan.union(fetched).distinct().count()
     assert status.where("succeeded AND records IS NULL").count() == 0
     assert status.where("NOT succeeded AND records IS NOT NULL").count() == 0
+
+
+def test_fetching_retries_and_reports_lost_pages(spark):
+    # Responses made up for the test.
+    probes = spark.createDataFrame(
+        [(1, "AL", 200, '{"searchPageFilter": {"totalPagina": 3}}')], "run_id long, uf string, http_status int, body string"
+    ).withColumn("run_date", F.lit("2025-12-01").cast("date"))
+    good, late = '{"data": [{"a": 1}, null, {"a": 2}]}', '{"data": [{"a": 9}]}'
+    tries = [(1, 1, 500, None), (2, 1, None, None), (3, 1, 200, good), (4, 1, 200, late),
+             (5, 2, 200, "<html>"), (6, 2, 500, None), (7, 2, 500, None), (8, 2, 200, late), (9, 4, 200, late)]
+    pages = spark.createDataFrame(tries, "fetch_id long, page_number int, http_status int, body string").selectExpr(
+        "*", "1L AS run_id", "'AL' AS uf", "timestamp_seconds(fetch_id) AS requested_at")
+    attempts = ingest.successful_attempts(probes, pages, retries=2)
+    assert {tuple(r) for r in attempts.collect()} == {(1, 1, 3, 3), (1, 2, None, None), (1, 3, None, None)}
+    found = ingest.fetched_records(pages, attempts, on_error="skip").orderBy("element_index").collect()
+    assert [tuple(r)[:5] for r in found] == [(1, 1, 0, 3, 3), (1, 1, 2, 3, 3)]
+    with pytest.raises(RuntimeError, match="2 planned pages"):
+        ingest.fetched_records(pages, attempts)
