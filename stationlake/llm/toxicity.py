@@ -23,6 +23,8 @@ from stationlake.llm.tables import with_text_columns
 WINDOW_BYTES = 96
 OVERLAP_BYTES = 16  # longer than most words, so that one cut at an edge is whole in the next window
 THRESHOLD = 0.7
+LEAST_LOG_RATIO = 1.5  # how telling a word must be at least, at the lower end of what its texts allow
+BOUND = 1.64  # standard errors, so that one side of the range holds 95 %
 
 _NO_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -30,7 +32,7 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 @dataclass
 class ToxicityModel:
     ordinary: bytes
-    toxic: bytes
+    toxic: bytes  # the telling words and word beginnings, separated by spaces
     weights: np.ndarray  # for a constant and the three features of ``features``
 
 
@@ -58,25 +60,32 @@ def features(gains: list[int]) -> tuple[float, float, float]:
 
 
 def _contents(sample: DataFrame, text: str, most: int = 2000, common: int = 6000) -> tuple[bytes, bytes]:
-    """Dictionary contents: common ordinary words, and what is at least eight times as frequent in toxic text.
+    """Dictionary contents: common ordinary words, and what is far more frequent in toxic text.
 
     The latter are words and their first four or five letters, so inflected
     forms that are rare themselves add up. Each counts once for each pair of neighbours, so copies of one text add nothing.
+    The ratio of the frequencies must be high even at its lower confidence
+    bound, which rests on the number of texts. So the same words pass however
+    many rows are labelled, once there are enough to tell.
     """
     words = F.split(F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}]+", " "), F.lit(" ")), " +")
     around = F.transform(F.sequence(F.lit(2), F.size("words") - 1), lambda i: F.struct(
         F.element_at("words", i).alias("word"),
         F.xxhash64(F.element_at("words", i - 1), F.element_at("words", i + 1)).alias("around")))
-    uses = (sample.select("toxic", words.alias("words")).where(F.size("words") > 2)
-            .select("toxic", F.explode(around).alias("use")).select("toxic", "use.*")
-            .select("toxic", "around", F.explode(F.array_distinct(F.array(
-                "word", F.substring("word", 1, 5), F.substring("word", 1, 4)))).alias("word")).distinct()
-            .groupBy("word").agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
+    uses = (sample.select("toxic", "h", words.alias("words")).where(F.size("words") > 2)
+            .select("toxic", "h", F.explode(around).alias("use")).select("toxic", "h", "use.*")
+            .select("toxic", "h", "around", F.explode(F.array_distinct(F.array(
+                "word", F.substring("word", 1, 5), F.substring("word", 1, 4)))).alias("word"))
+            .groupBy("toxic", "word", "around").agg(F.min("h").alias("h"))
+            .groupBy("toxic", "word", "h").count()
+            .groupBy("word").agg(*(F.sum(F.when(F.col("toxic") == kind, value).otherwise(0)).alias(name) for kind, value, name in (
+                (1, F.col("count"), "bad"), (0, F.col("count"), "good"), (1, F.lit(1), "bad_texts"), (0, F.lit(1), "good_texts"))))
             .checkpoint())
     total = uses.agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("b"), F.coalesce(F.sum("good"), F.lit(0)).alias("g")).first()
     ratio = (F.col("bad") + 0.5) / (total["b"] + 1) / ((F.col("good") + 0.5) / (total["g"] + 1))
-    toxic = (uses.where((F.col("bad") >= 3) & (ratio > 8)).withColumn("weight", F.col("bad") * F.log(ratio))
-             .where("weight > 60").orderBy(F.desc("weight"), "word").limit(most).collect())
+    error = F.sqrt(1 / (F.col("bad_texts") + 0.5) + 1 / (F.col("good_texts") + 0.5))
+    toxic = (uses.where("bad > 0").withColumn("least", F.log(ratio) - BOUND * error)
+             .where(F.col("least") > LEAST_LOG_RATIO).orderBy(F.desc("least"), "word").limit(most).collect())
     ordinary = uses.where("good > 0").orderBy(F.desc("good"), "word").limit(common).collect()
     # The end of a dictionary is cheapest to refer to, so the most telling words stand last.
     def join(rows):

@@ -165,6 +165,12 @@ def test_toxicity_of_held_out_text(spark, data_root):
     assert all(0 <= r["score"] < toxicity.THRESHOLD for r in odd)
 
 
+def test_telling_words_of_few_labelled_rows(spark, sf001):
+    labelled = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
+    telling = toxicity.train_toxicity_model(labelled.where("doc_id % 3 != 0")).toxic.decode().split()
+    assert {"clown", "idiot", "loser", "moron", "pathetic", "scum", "trash", "worthless"} <= set(telling)
+
+
 def test_empty_tables(spark, empty):
     assert repeats.mark_repeats(empty).count() == near.group_near_duplicates(empty).count() == 0
     assert duplicates.mark_duplicates(empty).count() == duplicates.drop_duplicates(empty).count() == 0
