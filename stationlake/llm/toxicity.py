@@ -3,8 +3,8 @@
 One zstandard dictionary is learned from ordinary text. The other holds the
 same and, before it, what toxic text uses far more often. A window of text
 that the second one compresses better speaks like the toxic examples. A
-logistic curve fitted on other labelled rows turns a text's best windows into
-a probability.
+logistic curve fitted on other labelled rows turns what all windows save, and
+how many telling words the whole text holds, into a probability.
 """
 
 from __future__ import annotations
@@ -45,18 +45,26 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=params)
 
 
-def window_gains(text: str | None, ordinary: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor) -> list[int]:
+def _fold(text: str | None) -> str:
+    return f" {_NO_LETTERS.sub(' ', (text or '').lower())} "
+
+
+def window_gains(folded: str, ordinary: zstandard.ZstdCompressor, toxic: zstandard.ZstdCompressor) -> list[int]:
     """For each window of the whole text, the bytes that the toxic dictionary saves over the ordinary one."""
-    data = f" {_NO_LETTERS.sub(' ', (text or '').lower())} ".encode()
+    data = folded.encode()
     step = WINDOW_BYTES - OVERLAP_BYTES
     windows = (data[i:i + WINDOW_BYTES] for i in range(0, max(1, len(data) - OVERLAP_BYTES), step))
     return [len(ordinary.compress(w)) - len(toxic.compress(w)) for w in windows]
 
 
-def features(gains: list[int]) -> tuple[float, float, float]:
-    """The best gain, the second best, and the number of windows among which they are the best."""
-    best = sorted(gains, reverse=True)[:2]
-    return float(best[0]), float(max(0, best[1]) if len(best) > 1 else 0), float(np.log(len(gains)))
+def features(gains: list[int], words: list[str], telling: frozenset[str]) -> tuple[float, float, float]:
+    """The mean saving over all windows, and the number and the share of telling words, both on a log scale.
+
+    Many weak signs across a long text count as much as a few strong ones.
+    """
+    hits = sum(w in telling or w[:5] in telling or w[:4] in telling for w in words)
+    return (sum(g for g in gains if g > 0) / len(gains), float(np.log1p(hits)),
+            float(np.log1p(100 * hits / (len(words) + 20))))
 
 
 def _contents(sample: DataFrame, text: str, most: int = 2000, common: int = 6000) -> tuple[bytes, bytes]:
@@ -131,8 +139,9 @@ def _with_features(docs: DataFrame, model: ToxicityModel, text: str, keep: list[
 
     def prepare():
         ordinary, toxic = _compressor(shared.value.ordinary), _compressor(shared.value.toxic + shared.value.ordinary)
-        return lambda texts: [pa.array([features(window_gains(x, ordinary, toxic)) for x in texts.to_pylist()],
-                                       pa.list_(pa.float64()))]
+        telling = frozenset(shared.value.toxic.decode().split())
+        return lambda texts: [pa.array([features(window_gains(x, ordinary, toxic), x.split(), telling)
+                                        for x in map(_fold, texts.to_pylist())], pa.list_(pa.float64()))]
 
     return with_text_columns(docs, text, "features array<double>", prepare, keep)
 

@@ -152,19 +152,32 @@ def test_language_of_held_out_text(spark, data_root):
     assert {(r["lang_pred"], r["score"]) for r in odd} == {("und", 0.0)}
 
 
-def test_toxicity_of_held_out_text(spark, data_root):
-    tables = os.path.join(data_root, "sf0.1")
+def _toxic_found(spark, tables):
+    """For each label and language of the held-out third: how many texts there are, and how many were found toxic."""
     labelled = spark.read.parquet(f"{tables}/documents.parquet").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
-    # In these tables only English toxic text differs from other text.
     model = toxicity.train_toxicity_model(labelled.where("doc_id % 3 != 0"))
-    scored = toxicity.score_toxicity(labelled.where("doc_id % 3 = 0 and lang = 'en'"), model).groupBy("toxic").agg(
-        F.avg(toxicity.is_toxic().cast("int")).alias("found")).collect()
-    found = {r["toxic"]: r["found"] for r in scored}
-    assert found[1] > 0.7 and found[0] < 0.01
+    rows = toxicity.score_toxicity(labelled.where("doc_id % 3 = 0"), model).groupBy("toxic", "lang").agg(
+        F.count("*").alias("texts"), F.sum(toxicity.is_toxic().cast("int")).alias("found")).collect()
+    return model, {(r["toxic"], r["lang"]): (r["texts"], r["found"]) for r in rows if r["toxic"] is not None}
+
+
+def test_toxicity_of_held_out_text(spark, data_root):
+    model, found = _toxic_found(spark, os.path.join(data_root, "sf0.1"))
+    assert {lang for _, lang in found} == {"de", "en", "es", "fr"}
+    for (toxic, lang), (texts, hits) in found.items():
+        assert hits > 0.7 * texts if toxic else hits < (0.01 if lang == "en" else 0.02) * texts, (toxic, lang, texts, hits)
+    assert sum(h for (t, _), (_, h) in found.items() if not t) < 0.01 * sum(n for (t, _), (n, _) in found.items() if not t)
     odd = toxicity.score_toxicity(_docs(spark, [None, "", "9"]), model).collect()
     assert all(0 <= r["score"] < toxicity.THRESHOLD for r in odd)
 
 
+def test_toxicity_learned_from_few_rows(spark, sf001):
+    _, found = _toxic_found(spark, sf001)
+    texts, hits = found[1, "en"]
+    assert hits > 0.7 * texts
+    assert sum(h for (t, _), (_, h) in found.items() if not t) <= 2
+
+
 def test_telling_words_of_few_labelled_rows(spark, sf001):
     labelled = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
     telling = toxicity.train_toxicity_model(labelled.where("doc_id % 3 != 0")).toxic.decode().split()
