@@ -16,7 +16,7 @@ from stationlake.llm import contamination, duplicates, html, language, near, pac
 from stationlake.session import work_dir
 from stationlake.sources.tables import read_table
 
-URL_ALLOW = ["org/", "example.org/en/", "com/fr/"]
+URL_ALLOW = ["org/", "com/fr/"]
 URL_BLOCK = ["example.org/es/", "example.org/en/1", "com/de/"]
 
 

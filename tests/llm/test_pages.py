@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from stationlake.llm import html, urls, warc
+from stationlake.llm import html, queries, urls, warc
 
 
 @pytest.mark.parametrize(("page", "text"), [
@@ -54,3 +54,15 @@ def test_url_rules_and_model(spark):
         ("", "", None), ("", "", None)]
     assert [r["verdict"] for r in found[:3]] == ["allow", "block", "block"]
     assert urls.judge_urls(pages.limit(0), ["org/"], ["com/"]).count() == 0
+
+
+def test_rules_of_page_urls(spark, sf001):
+    rules = ["org/", "com/fr/", "example.org/es/", "example.org/en/1", "com/de/"]
+
+    def rule_of(host, path):
+        fits = [r for r in rules if f".{host}".endswith("." + r.partition("/")[0]) and path.startswith("/" + r.partition("/")[2])]
+        return max(fits, key=len, default=None)
+
+    found = queries.url_verdicts(spark, sf001).collect()
+    assert {r["rule"] for r in found} == {None, *rules}
+    assert [r["rule"] for r in found] == [rule_of(r["host"], r["path"]) for r in found]
