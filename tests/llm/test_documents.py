@@ -102,6 +102,19 @@ def test_benchmark_passages(spark):
     assert [texts[0][s["start"]:s["end"]] for s in found[0]["spans"]] == [texts[0][6:-5]]
 
 
+def test_benchmark_in_parts(spark):
+    rng = random.Random(2)
+    pool = [" ".join(rng.choice("abcdé") + str(rng.randrange(40)) for _ in range(60)) for _ in range(12)]
+    bench = spark.createDataFrame([*((i, x) for i, x in enumerate(pool)), (3, None), (None, pool[0][:90]), (99, " ".join(pool[:4])), (98, "a1 b2")],
+                                  "item_id long, text string")
+    texts = [None, "", "- -", "a1, B2!", *pool, pool[0], "x " + ", ".join(pool[2:5]) + " y"]
+    texts += [f"x {p[k:k + 120]} y; {q[k:]}" for k in (0, 30, 75) for p, q in zip(pool, pool[1:], strict=False)]
+    docs = _docs(spark, texts)
+    whole, parts = (contamination.find_contamination(docs, bench, part_bytes=size).orderBy("doc_id") for size in (1 << 20, 500))
+    assert parts.collect() == whole.collect()
+    assert parts.dtypes == whole.dtypes
+
+
 def test_packing(spark, odd_texts):
     tokenizer = Tokenizer.from_file(TOKENIZER)
     rows = packing.pack_documents(_docs(spark, odd_texts), TOKENIZER).collect()
