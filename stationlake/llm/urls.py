@@ -1,9 +1,10 @@
 """URL filtering with rules and, where no rule speaks, a character language model.
 
-Markov models of up to two characters of context are counted over the URLs
-that the rules accept and over those that they reject. A URL without a rule is
-judged by the difference of its log-likelihoods per character. Everything
-runs in built-in SQL functions.
+Each character is counted after contexts of several lengths, over the URLs that
+the rules accept and over those that they reject. A URL without a rule is
+judged by the difference of its log-likelihoods per character, each taken from
+the longest context known. The table of contexts grows with the URLs.
+Everything runs in built-in SQL functions.
 """
 
 from __future__ import annotations
@@ -11,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# One symbol each for the start of a URL, letters, any digit, punctuation, and any other character.
-SYMBOLS = "^abcdefghijklmnopqrstuvwxyz0.-/_?=&%#:~"
-N = len(SYMBOLS)
+STEP = 2  # characters by which a context is shortened when it is unknown
+LENGTHS = (1, 3, 5)  # of a character with its context
 SMOOTHING = 4.0
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -38,41 +38,55 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return found
 
 
-def _trigrams(url: Column) -> Column:
-    """For each character and the end of a URL (without its scheme), the number of the trigram that it ends."""
-    text = F.translate(F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^.*?://", ""), _UPPER, _LOWER)
-    text = F.translate(F.regexp_replace(text, r"[^a-z0-9./_?=&%#:-]", "~"), "123456789", "0" * 9)
-    symbols = F.transform(F.split(F.concat(F.lit("^^"), text, F.lit("^")), ""),
-                          lambda c: F.instr(F.lit(SYMBOLS), c) - 1)
-    return F.transform(F.sequence(F.lit(2), F.length(text) + 2),
-                       lambda i: (F.get(symbols, i - 2) * N + F.get(symbols, i - 1)) * N + F.get(symbols, i))
+def _grams(urls: DataFrame, *keep: str) -> DataFrame:
+    """One row for each character of ``url`` (without its scheme, between two blanks) and each length of context."""
+    text = F.translate(F.regexp_replace(F.coalesce("url", F.lit("")), r"(?s)^.*?://", ""), _UPPER, _LOWER)
 
+    def of_length(n):
+        starts = F.sequence(F.lit(1), F.length("text") - (n - 1))
+        return F.when(F.length("text") >= n, F.transform(starts, lambda i: F.substring(F.col("text"), i, F.lit(n)))).otherwise(
+            F.array().cast("array<string>"))
 
-def _log_ratios(training: DataFrame) -> Column | None:
-    """ln P(accepted) - ln P(rejected) for each possible trigram, as a constant array; null without both kinds.
+    return urls.select(*keep, F.concat(F.lit(" "), text, F.lit(" ")).alias("text")).select(
+        *keep, F.explode(F.concat(*map(of_length, LENGTHS))).alias("gram"))
 
-    ``training`` has ``accepted`` and ``trigrams``. Each order is smoothed
-    with the next shorter one. The table has 59,319 rows whatever the input.
-    """
-    counts = training.select("accepted", F.explode("trigrams").alias("id")).groupBy("id").agg(
-        F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
-    grid = (training.sparkSession.range(N ** 3).join(counts, "id", "left").na.fill(0)
-            .withColumns({"context": F.expr(f"id div {N}"), "last": F.expr(f"id % {N}")})
-            .withColumns({"before": F.expr(f"context % {N}")}))
 
-    def total(kind, *by):
-        return F.sum(kind).over(Window.partitionBy(*(by or [F.lit(0)])))
+def _context_gains(training: DataFrame) -> DataFrame | None:
+    """For each ``gram`` seen, what it adds to ln P(accepted) - ln P(rejected) of its last character; null without both kinds.
 
-    def log_likelihood(kind):
-        one = (total(kind, "last") + 1) / (total(kind) + N)
-        two = (total(kind, "before", "last") + SMOOTHING * one) / (total(kind, "before") + SMOOTHING)
-        return F.log((F.col(kind) + SMOOTHING * two) / (total(kind, "context") + SMOOTHING))
-
-    ratio = F.round(log_likelihood("good") - log_likelihood("bad"), 4).cast("string")
-    found = grid.select("id", ratio.alias("ratio"), "good", "bad").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("id", "ratio"))), lambda x: x["ratio"]), " "),
-        F.sum("good"), F.sum("bad")).first()
-    return F.split(F.lit(found[0]), " ").cast("array<double>") if found[1] and found[2] else None
+    ``training`` has ``accepted`` and ``url``. The probability after a context
+    is smoothed with that after the next shorter one. A gram's ``gain`` is the
+    difference between the two, so the gains of all known grams that end at a
+    character add up to the ratio after the longest known context.
+    """
+    counts = _grams(training, "accepted").groupBy("gram").agg(
+        F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")).checkpoint()
+    single = counts.where(F.length("gram") == 1)
+    total = single.agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"), F.count("*").alias("symbols")).first()
+    if not total["good"] or not total["bad"]:
+        return None
+
+    def ratio(good, bad):
+        return F.log(F.col(good)) - F.log(F.col(bad))
+
+    level = single.select("gram", *(((F.col(k) + 1) / (total[k] + total["symbols"])).alias(f"p_{k}") for k in ("good", "bad")))
+    gains = level.select("gram", ratio("p_good", "p_bad").alias("gain"))
+    for n in LENGTHS[1:]:
+        context = Window.partitionBy(F.substring("gram", 1, n - 1))
+        shorter = level.select(F.col("gram").alias("end"), F.col("p_good").alias("q_good"), F.col("p_bad").alias("q_bad"))
+        level = (counts.where(F.length("gram") == n)
+                 .withColumns({f"all_{k}": F.sum(k).over(context) for k in ("good", "bad")})
+                 .withColumn("end", F.substring("gram", STEP + 1, n)).join(shorter, "end")
+                 .withColumns({f"p_{k}": (F.col(k) + SMOOTHING * F.col(f"q_{k}")) / (F.col(f"all_{k}") + SMOOTHING)
+                               for k in ("good", "bad")}))
+        gains = gains.unionByName(level.select("gram", (ratio("p_good", "p_bad") - ratio("q_good", "q_bad")).alias("gain")))
+    return gains.checkpoint()
+
+
+def _scores(urls: DataFrame, gains: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and the mean ``score`` of a character, for distinct URLs told apart by ``keep``."""
+    return _grams(urls, *keep).join(gains, "gram", "left").groupBy(*keep).agg(
+        (F.coalesce(F.sum("gain"), F.lit(0.0)) / F.count_if(F.length("gram") == 1)).alias("score"))
 
 
 def _least_accepted(scored: DataFrame) -> float:
@@ -105,14 +119,15 @@ def judge_urls(pages: DataFrame, allow: list[str], block: list[str], url_column:
     # One step for each column, so that what a later one uses several times is computed once.
     parsed = (pages.drop(*new).withColumns({"host": host_of(url), "path": path_of(url)})
               .withColumn("rule", matching_rule(F.col("host"), F.col("path"), kinds)))
+    decided = F.when(rule.isin(allow), "allow").when(rule.isin(block), "block")
     ruled = (parsed.where("rule is not null").select(url.alias("url"), rule.isin(allow).alias("accepted")).distinct()
-             .select("accepted", _trigrams(F.col("url")).alias("trigrams"),
-                     (F.pmod(F.xxhash64("url"), F.lit(5)) == 0).alias("held")))
-    ratios = _log_ratios(ruled.where(~F.col("held")))
-    judged = F.lit("allow")
-    if ratios is not None:
-        def score(trigrams):
-            return F.aggregate(trigrams, F.lit(0.0), lambda a, t: a + F.get(ratios, t.cast("int"))) / F.size(trigrams)
-        least = _least_accepted(ruled.where("held").select("accepted", score(F.col("trigrams")).alias("score")))
-        judged = F.when(score(_trigrams(url)) >= least, "allow").otherwise("block")
-    return parsed.withColumn("verdict", F.when(rule.isin(allow), "allow").when(rule.isin(block), "block").otherwise(judged))
+             .withColumn("key", F.xxhash64("url")).withColumn("held", F.pmod("key", F.lit(5)) == 0))
+    gains = _context_gains(ruled.where(~F.col("held")))
+    if gains is None:
+        return parsed.withColumn("verdict", F.coalesce(decided, F.lit("allow")))
+    least = _least_accepted(_scores(ruled.where("held"), gains, "key", "accepted"))
+    open_urls = parsed.where("rule is null").select(url.alias("url")).distinct().withColumn("key", F.xxhash64("url"))
+    rows = parsed.select(F.struct(*parsed.columns).alias("row"), F.xxhash64(url).alias("key"), decided.alias("decided"))
+    judged = F.when(F.col("score") >= least, "allow").otherwise("block")
+    return rows.join(_scores(open_urls, gains, "key"), "key", "left").select(
+        "row.*", F.coalesce("decided", judged).alias("verdict"))

@@ -66,3 +66,11 @@ def test_rules_of_page_urls(spark, sf001):
     found = queries.url_verdicts(spark, sf001).collect()
     assert {r["rule"] for r in found} == {None, *rules}
     assert [r["rule"] for r in found] == [rule_of(r["host"], r["path"]) for r in found]
+
+
+def test_url_model_tells_digits_after_a_path(spark):
+    known = [f"http://{'good.org' if i % 2 else 'spam.com'}/en/{1 + i % 2}{i // 2 * 7919 % 1000:03}" for i in range(400)]
+    new = [f"http://x.net/en/{d}{i:03}" for d in (1, 2) for i in (111, 222, 345, 907)]
+    pages = spark.createDataFrame(list(enumerate(new + known)), "page_id long, url string")
+    found = urls.judge_urls(pages, ["org/"], ["com/"]).where("page_id < 8").orderBy("page_id").collect()
+    assert [r["verdict"] for r in found] == ["block"] * 4 + ["allow"] * 4
