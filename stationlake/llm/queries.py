@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.llm import contamination, duplicates, html, language, near, packing, repeats, toxicity, urls, warc
+from stationlake.llm import contamination, duplicates, html, language, near, packing, repeats, search, simhash, toxicity, urls, warc
 from stationlake.session import work_dir
 from stationlake.sources.tables import read_table
 
@@ -97,3 +97,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.train_language_model(docs.where(_fold(4) != 2))
     return language.identify_language(docs, model, keep=["doc_id"]).select(
         "doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of close fingerprints that it belongs to."""
+    return simhash.group_by_fingerprint(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every benchmark item the 20 documents that match its words best."""
+    index = search.build_index(read_table(spark, tables_dir, "documents"), work_dir(spark, "search"))
+    return search.search(index, read_table(spark, tables_dir, "benchmark"))
