@@ -28,6 +28,7 @@ from stationlake.llm.tables import text_slices, with_text_columns
 CELL_DOCS = 64
 PIVOTS = 256  # documents by whose likeness the others are ordered
 DIMENSIONS = 256
+SLICE_BYTES = 1 << 20  # of text that a task works on at once
 PART_CELLS = 1 << 23  # queries x different terms that are searched for at once, as one matrix
 
 # Terms are runs of ASCII letters and digits and of all other characters; only A-Z are lower-cased.
@@ -68,7 +69,7 @@ def _in_order_of_likeness(docs: DataFrame, documents: int) -> DataFrame:
     every = max(1, documents // PIVOTS)
     chosen = docs.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).limit(2 * PIVOTS)
     rows = with_text_columns(chosen, "text", "direction array<double>",
-                             lambda: lambda texts: [pa.array(_directions(texts).tolist(), pa.list_(pa.float64()))], ["id"])
+                             lambda: lambda texts: [pa.array(_directions(texts).tolist(), pa.list_(pa.float64()))], ["id"], SLICE_BYTES)
     pivots = np.array([r["direction"] for r in rows.collect()]).reshape(-1, DIMENSIONS)
     pivots = np.pad(pivots, ((0, max(0, 3 - len(pivots))), (0, 0)))
     pivots -= pivots.mean(axis=0)
@@ -79,7 +80,7 @@ def _in_order_of_likeness(docs: DataFrame, documents: int) -> DataFrame:
         best = np.argsort(-likeness, axis=1, kind="stable")[:, :3]
         return [pa.array(best @ np.array([1 << 40, 1 << 20, 1]), pa.int64())]
 
-    return with_text_columns(docs, "text", "near long", lambda: nearest).sortWithinPartitions("near").drop("near")
+    return with_text_columns(docs, "text", "near long", lambda: nearest, limit=SLICE_BYTES).sortWithinPartitions("near").drop("near")
 
 
 def build_index(docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text") -> SearchIndex:
@@ -90,12 +91,12 @@ def build_index(docs: DataFrame, folder: str, id_column: str = "doc_id", text_co
     texts and texts without terms are in no posting list.
     """
     docs = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    lengths = with_text_columns(docs, "text", "n long", lambda: lambda texts: [pa.array(np.diff(word_codes(texts, _FOLD)[1]), pa.int64())], [])
+    lengths = with_text_columns(docs, "text", "n long", lambda: lambda texts: [pa.array(np.diff(word_codes(texts, _FOLD)[1]), pa.int64())], [], SLICE_BYTES)
     documents, length = lengths.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
 
     def cells(batches):
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SLICE_BYTES):
                 for at in range(0, part.num_rows, CELL_DOCS):
                     rows = part.slice(at, CELL_DOCS)
                     doc, terms, times, n = _term_counts(rows["text"])

@@ -122,20 +122,14 @@ def _close(a: str, b: str, count: int) -> Column:
     return (apart <= MOST_BITS) & (F.bit_count(F.col(f"{a}.fingerprint").bitwiseXOR(F.col(f"{b}.fingerprint"))) <= MOST_BITS)
 
 
-def _follow(prints: DataFrame, column: str, links: DataFrame) -> DataFrame:
-    """``prints`` with ``column`` replaced by the least value that ``links`` (src, dst) connect it with."""
-    ends = links.select(F.explode(F.array("src", "dst")).alias("node"))
-    labels = connected_components(ends, links).select(F.col("node").alias(column), F.col("label").alias("least"))
-    return prints.join(labels, column, "left").withColumn(column, F.coalesce("least", column)).drop("least")
-
-
 def link_fingerprints(prints: DataFrame) -> DataFrame:
     """(fingerprint, label), distinct: equal labels for those that links of up to three bits connect.
 
-    Those under a key are first compared with one of them. What these links
-    leave apart is then compared across components, so a crowd of close
-    fingerprints is joined by as many links as it has members, not by all its
-    pairs, and no link between components is lost.
+    Those under a key are first compared with one of them, its leader, and
+    follow the foremost leader that they are close to. What then still has
+    different leaders under a key is compared pair by pair. So a crowd of close
+    fingerprints is joined by about as many links as it has members, not by
+    all its pairs, and no link is lost.
     """
     prints = prints.select("fingerprint").distinct().checkpoint()
     blocks = block_count(prints.count())
@@ -143,18 +137,20 @@ def link_fingerprints(prints: DataFrame) -> DataFrame:
     keyed = with_distances(prints, blocks).select("fingerprint", "distances", F.explode("keys").alias("key")).checkpoint()
     first = keyed.groupBy("key").agg(F.min_by(F.struct("fingerprint", "distances"), F.xxhash64("fingerprint")).alias("first"),
                                      F.count("*").alias("members")).where("members > 1").select("key", "first.*")
-    links = (keyed.alias("a").join(first.alias("b"), "key").where("a.fingerprint != b.fingerprint")
-             .where(_close("a", "b", count))
-             .select(F.col("a.fingerprint").alias("src"), F.col("b.fingerprint").alias("dst")).distinct().checkpoint())
-    labels = _follow(prints.withColumn("label", F.col("fingerprint")), "label", links).checkpoint()
-
-    labelled = keyed.join(labels, "fingerprint")
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
-    apart = labelled.join(mixed, "key").checkpoint()
-    more = (apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.label") < F.col("b.label"))
-                                  & _close("a", "b", count))
-            .select(F.col("a.label").alias("src"), F.col("b.label").alias("dst")).distinct().checkpoint())
-    return _follow(labels, "label", more)
+    led = (keyed.alias("a").join(first.alias("b"), "key").where("a.fingerprint != b.fingerprint").where(_close("a", "b", count))
+           .groupBy("a.fingerprint").agg(F.min_by("b.fingerprint", F.xxhash64("b.fingerprint")).alias("leader")).checkpoint())
+    above = led.select(F.col("fingerprint").alias("leader"), F.col("leader").alias("above"))
+    leaders = led.join(above, "leader", "left").select("fingerprint", F.coalesce("above", "leader").alias("leader"))
+
+    followers = keyed.join(leaders, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "fingerprint"))
+    mixed = followers.groupBy("key").agg(F.min("leader").alias("low"), F.max("leader").alias("high")).where("low != high").select("key")
+    apart = followers.join(mixed, "key").checkpoint()
+    more = (apart.alias("a").join(apart.alias("b"), (F.col("a.key") == F.col("b.key")) & (F.col("a.leader") < F.col("b.leader"))
+                                  & _close("a", "b", count)).select(F.col("a.leader").alias("src"), F.col("b.leader").alias("dst")))
+    links = led.select(F.col("fingerprint").alias("src"), F.col("leader").alias("dst")).unionByName(more).distinct().checkpoint()
+    labels = connected_components(links.select(F.explode(F.array("src", "dst")).alias("node")), links)
+    return prints.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("label", "fingerprint").alias("label"))
 
 
 def group_by_fingerprint(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
