@@ -17,20 +17,38 @@ from stationlake.llm import html, queries, urls, warc
     ("<table><tr><th>k<th>value<tr><td>long key<td>1</table>", "k         value\nlong key  1"),
     ("<table><caption>c</caption><tr><td colspan=2>a<td>b<tr><td>1<td>2<td>3</table>", "c\na     b\n1  2  3"),
     ("<pre>a\n  b</pre>", "a\n  b"), ("<div>" * 5000 + "deep", "deep"), ("<", "<"),
+    ("<div>" * 1000 + "<script>secret()</script><p style='display:none'>hidden</p>ok", "ok"),
+    ("<b>" * 20000 + "<p>a</p><p>b" + "</b>" * 20000, "a\n\nb"),
+    ("<ul><li>" * 2000 + "x<table><tr><td>" * 2000 + "y", None),
+    ("<table><tr><td rowspan=2>a<td>b<td rowspan=3>c<tr><td>d<tr><td>e<td>f<tr><td>g<td>h<td>i</table>",
+     "a  b  c\n   d\ne  f\ng  h  i"),
+    ("<div style='visibility:hidden'>no<p style='visibility: visible'>yes</p><ul><li>no</ul></div>", "yes"),
+    ("<div style='visibility:visible'>a<i style='visibility:collapse'>no<b>no</b></i></div>", "a"),
+    ("<pre>a<div>b</div><div>c</div>d<span>e\n</span><p>f</pre>", "a\nb\nc\nde\nf"),
 ])
 def test_visible_text(page, text):
-    assert html.visible_text(page) == text
+    found = html.visible_text(page)
+    assert found == text if text is not None else found.count("x") == 2000 and found.endswith("y")
 
 
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<table>", "</table>", "<tr>", "<td>", "</td>", "<li>", "<ul>", "</ul>", "<br>", "w ", "<![", "<!--", "&#0;"])))
 def test_any_markup_keeps_its_words(parts):
     page = "".join(parts)
     if "<!" not in page:
-        assert html.visible_text(page).replace("- ", "").split().count("w") == parts.count("w ")
+        # A character reference to nothing is shown as a mark, which joins the word behind it.
+        assert html.visible_text(page).replace("\ufffd", "").replace("- ", "").split().count("w") == parts.count("w ")
     else:
         html.visible_text(page)
 
 
+def test_text_of_a_table_of_pages(spark):
+    pages = spark.createDataFrame([(1, "<p>a", "old"), (2, None, "old"), (2, "<b>b</b>", None)], "page_id long, html string, text string")
+    found = html.extract_text(pages)
+    assert found.columns == ["page_id", "html", "text"]
+    assert [r["text"] for r in found.orderBy("page_id", "html").collect()] == ["a", "", "b"]
+    assert html.extract_text(pages.limit(0)).count() == 0
+
+
 def test_warc_round_trip(spark, scratch_dir):
     pages = [(3, "http://a/\r\nx: y", "same"), (1, "http://b/é", "same"), (2, None, None), (5, "u", ""), (4, "u", "é" * 100_000), (1, "again", "same")]
     index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{scratch_dir}/warc")
