@@ -2,7 +2,7 @@
 
 A text is the mean of the embeddings of its hashed byte n-grams; a linear
 softmax layer names the language. Both are trained by stochastic gradient
-descent in numpy on a bounded sample of labelled excerpts. Since the model is
+descent in numpy on a bounded sample of labelled texts. Since the model is
 linear in the mean, prediction adds up one precomputed score row per n-gram.
 """
 
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.tables import utf8_bytes, with_text_columns
+from stationlake.llm.tables import sample_texts, utf8_bytes, with_text_columns
 
 BUCKETS = 1 << 15
 ORDERS = (2, 3, 4)
@@ -62,9 +62,19 @@ class LanguageModel:
         return odds.argmax(axis=1), odds.max(axis=1)
 
 
-def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int = 6, rate: float = 4.0,
+def gram_counts(texts: pa.Array) -> list[pa.Array]:
+    """The distinct buckets of each whole text's n-grams, and how many fall into each."""
+    found = []
+    for text in texts.to_pylist():
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        buckets = np.concatenate(ngram_buckets(data, np.array([0, len(data)])))
+        found.append(np.unique(buckets[buckets < BUCKETS], return_counts=True))
+    return [pa.array([x[k] for x in found], pa.list_(kind)) for k, kind in ((0, pa.int32()), (1, pa.int64()))]
+
+
+def fit(grams: list[tuple[np.ndarray, np.ndarray]], labels: list[str], dimensions: int = 16, epochs: int = 6, rate: float = 4.0,
         seed: int = 0) -> LanguageModel | None:
-    """Train on labelled texts; a tenth of them sets the sharpness of the probabilities. None without labels."""
+    """Train on the ``gram_counts`` of labelled texts; a tenth of them sets the sharpness of the probabilities. None without labels."""
     languages = sorted(set(labels))
     if not languages:
         return None
@@ -72,12 +82,7 @@ def fit(texts: list[str], labels: list[str], dimensions: int = 16, epochs: int =
     inputs, weights = rng.normal(0, 0.1, (BUCKETS + 1, dimensions)), np.zeros((dimensions, len(languages)))
     inputs[BUCKETS] = 0
     target = np.searchsorted(languages, labels)
-    grams = []
-    for text in texts:
-        data = np.frombuffer(text.encode(), np.uint8)
-        found = np.concatenate(ngram_buckets(data, np.array([0, len(data)])))
-        grams.append(np.unique(found[found < BUCKETS], return_counts=True))
-    order = rng.permutation(len(texts))
+    order = rng.permutation(len(grams))
     held, order = order[:len(order) // 10], order[len(order) // 10:]
     for epoch in range(epochs):
         step = rate * (1 - epoch / epochs)
@@ -114,15 +119,17 @@ def _calibrate(scores: np.ndarray, grams: list, target: np.ndarray) -> float:
 
 
 def train_language_model(labelled: DataFrame, text_column: str = "text", label_column: str = "lang",
-                         rows: int = 6000, excerpt: int = 1500) -> LanguageModel | None:
-    """Fit on at most ``rows`` labelled rows, each by an excerpt of ``excerpt`` characters from a hashed place."""
-    length, h = F.length(text_column), F.xxhash64(text_column)
-    start = F.pmod(h, F.greatest(length - excerpt, F.lit(0)) + 1).cast("int") + 1
-    sample = (labelled.where(F.col(label_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
-              .select(h.alias("h"), F.substring(F.col(text_column), start, F.lit(excerpt)).alias("x"),
-                      F.col(label_column).cast("string").alias("y"))
-              .orderBy("h", "y").limit(rows).collect())
-    return fit([r["x"] for r in sample], [r["y"] for r in sample])
+                         rows: int = 500) -> LanguageModel | None:
+    """Fit on the whole of at most ``rows`` different texts of each language, chosen by hash.
+
+    Tasks count their n-grams, so that the driver gets some ten thousand numbers
+    for a text, however long it is.
+    """
+    known = labelled.where(F.col(label_column).isNotNull() & F.col(text_column).rlike(r"\p{L}")).select(
+        F.col(label_column).cast("string").alias("label"), F.xxhash64(text_column).alias("h"))
+    sample = with_text_columns(sample_texts(labelled, known, rows, text_column), "text", "buckets array<int>, times array<long>",
+                               lambda: gram_counts, ["label", "h"], limit=1 << 20).orderBy("h", "label").collect()
+    return fit([(np.array(r["buckets"]), np.array(r["times"])) for r in sample], [r["label"] for r in sample])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None, text_column: str = "text",

@@ -48,7 +48,7 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityMod
     """Learned from the labelled documents outside fold 1 of 3."""
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return toxicity.train_toxicity_model(docs.where(_fold(3) != 1).join(labels, "doc_id"))
+    return toxicity.train_toxicity_model(docs.where(_fold(3) != 1), labels)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

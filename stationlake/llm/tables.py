@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
@@ -51,3 +52,16 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     joined = b"".join(x.as_buffer() for x in texts.cast(pa.binary()) if x.is_valid)
     return np.frombuffer(joined, np.uint8), np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+
+
+def sample_texts(docs: DataFrame, known: DataFrame, rows: int, text_column: str = "text") -> DataFrame:
+    """(label, h, text): up to ``rows`` different texts of ``docs`` for each label, chosen by their hash.
+
+    ``known`` holds the label and the hash (``xxhash64``) of each labelled text, which may repeat. Texts are
+    fetched only once chosen, so that no others are moved.
+    """
+    order = Window.partitionBy("label").orderBy("h")
+    chosen = (known.select("label", "h").distinct().withColumn("place", F.row_number().over(order))
+              .where(F.col("place") <= rows).select("label", "h"))
+    texts = docs.select(F.xxhash64(text_column).alias("h"), F.col(text_column).alias("text"))
+    return texts.join(F.broadcast(chosen), "h").groupBy("label", "h").agg(F.any_value("text").alias("text"))

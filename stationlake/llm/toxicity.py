@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.llm.tables import with_text_columns
+from stationlake.llm.tables import sample_texts, with_text_columns
 
 WINDOW_BYTES = 96
 OVERLAP_BYTES = 16  # longer than most words, so that one cut at an edge is whole in the next window
@@ -111,18 +111,16 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def train_toxicity_model(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic",
-                         rows: int = 6000) -> ToxicityModel | None:
-    """Learn from at most ``rows`` toxic and ``rows`` ordinary labelled texts, chosen by hash.
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         label_column: str = "toxic", rows: int = 6000) -> ToxicityModel | None:
+    """Learn from at most ``rows`` different texts with label 1 and as many with label 0, chosen by hash.
 
-    Two thirds of the sample fill the dictionaries, the rest fits the curve.
-    None if either label is missing there.
+    ``labels`` holds ids and labels. Two thirds of the sample fill the
+    dictionaries, the rest fits the curve. None if either label is missing there.
     """
-    known = labelled.where(F.col(label_column).isin(0, 1) & F.col(text_column).isNotNull()).select(
-        F.col(label_column).cast("int").alias("toxic"), F.col(text_column).alias("text"),
-        F.xxhash64(text_column).alias("h"))
-    sample = known.where("toxic = 1").orderBy("h").limit(rows).unionByName(
-        known.where("toxic = 0").orderBy("h").limit(rows)).checkpoint()
+    known = (docs.where(F.col(text_column).isNotNull()).select(id_column, F.xxhash64(text_column).alias("h"))
+             .join(labels.where(F.col(label_column).isin(0, 1)).select(id_column, F.col(label_column).cast("int").alias("label")), id_column))
+    sample = sample_texts(docs, known, rows, text_column).withColumnRenamed("label", "toxic").checkpoint()
     learning = F.pmod("h", F.lit(3)) != 0
     ordinary, toxic = _contents(sample.where(learning), "text")
     draft = ToxicityModel(ordinary, toxic, np.zeros(4))

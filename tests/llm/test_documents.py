@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stationlake.llm import contamination, duplicates, language, near, packing, repeats, toxicity
+from stationlake.llm.tables import sample_texts
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -167,8 +168,8 @@ def test_language_of_held_out_text(spark, data_root):
 
 def _toxic_found(spark, tables):
     """For each label and language of the held-out third: how many texts there are, and how many were found toxic."""
-    labelled = spark.read.parquet(f"{tables}/documents.parquet").join(spark.read.parquet(f"{tables}/labels.parquet"), "doc_id")
-    model = toxicity.train_toxicity_model(labelled.where("doc_id % 3 != 0"))
+    docs, labels = (spark.read.parquet(f"{tables}/{name}.parquet") for name in ("documents", "labels"))
+    model, labelled = toxicity.train_toxicity_model(docs.where("doc_id % 3 != 0"), labels), docs.join(labels, "doc_id")
     rows = toxicity.score_toxicity(labelled.where("doc_id % 3 = 0"), model).groupBy("toxic", "lang").agg(
         F.count("*").alias("texts"), F.sum(toxicity.is_toxic().cast("int")).alias("found")).collect()
     return model, {(r["toxic"], r["lang"]): (r["texts"], r["found"]) for r in rows if r["toxic"] is not None}
@@ -191,9 +192,25 @@ def test_toxicity_learned_from_few_rows(spark, sf001):
     assert sum(h for (t, _), (_, h) in found.items() if not t) <= 2
 
 
+def test_samples_hold_different_texts_of_every_label(spark):
+    texts = ["copy"] * 50 + [f"text {i}" for i in range(20)] + ["rare"]
+    docs = _docs(spark, texts).withColumn("label", F.when(F.col("text") == "rare", "b").otherwise("a"))
+    found = sample_texts(docs, docs.select("label", F.xxhash64("text").alias("h")), 30).collect()
+    assert sorted((r["label"], r["text"]) for r in found) == sorted({("b" if x == "rare" else "a", x) for x in texts})
+    assert len(sample_texts(docs, docs.select("label", F.xxhash64("text").alias("h")), 5).collect()) == 6
+
+
+def test_language_learned_from_few_texts_of_it(spark):
+    """Words made up for the test: one language has a single text among many of another."""
+    docs = spark.createDataFrame([(f"bara bere {i} biri boro", "x") for i in range(900)] + [("sztchka pzhtrik", "y"), (None, "y"), ("12", "z")],
+                                 "text string, lang string")
+    model = language.train_language_model(docs, rows=40)
+    assert model.languages == ["x", "y"]
+
+
 def test_telling_words_of_few_labelled_rows(spark, sf001):
-    labelled = spark.read.parquet(f"{sf001}/documents.parquet").join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id")
-    telling = toxicity.train_toxicity_model(labelled.where("doc_id % 3 != 0")).toxic.decode().split()
+    docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    telling = toxicity.train_toxicity_model(docs.where("doc_id % 3 != 0"), labels).toxic.decode().split()
     assert {"clown", "idiot", "loser", "moron", "pathetic", "scum", "trash", "worthless"} <= set(telling)
 
 
@@ -202,6 +219,6 @@ def test_empty_tables(spark, empty):
     assert duplicates.mark_duplicates(empty).count() == duplicates.drop_duplicates(empty).count() == 0
     assert packing.pack_documents(empty, TOKENIZER).count() == 0
     assert language.train_language_model(empty.withColumn("lang", F.lit("x"))) is None
-    assert toxicity.train_toxicity_model(empty.withColumn("toxic", F.lit(1))) is None
+    assert toxicity.train_toxicity_model(empty, empty.select("doc_id", F.lit(1).alias("toxic"))) is None
     assert language.identify_language(_docs(spark, ["a"]), None).first()["lang_pred"] == "und"
     assert toxicity.score_toxicity(_docs(spark, ["a"]), None).first()["score"] == 0
