@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.plans import analytics, gold, history, identity, ingest, prices, quality, serving, silver, units
+from stationlake.plans import analytics, competition, gold, history, identity, ingest, prices, quality, serving, silver, units
 from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_SCHEMA
 from stationlake.session import checkpoint_root, work_dir
 from stationlake.sources import api, bronze, parquet
@@ -381,6 +381,12 @@ def colocated_station_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return identity.colocated_station_clusters(profiles, 30.0)
 
 
+def nearest_competitor(spark: SparkSession, tables: str) -> DataFrame:
+    """For each station the nearest one of another distributor."""
+    checkpoint_root(spark)
+    return competition.nearest_competitor(gold.station_profile(_silver(spark, tables)))
+
+
 # ---- whole runs ----------------------------------------------------------------
 
 def refresh_gold(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Proximity links between points on a sphere, found through a 3-D grid."""
+"""Close pairs and nearest neighbours of points on a sphere, found through 3-D grids."""
 
 from __future__ import annotations
 
@@ -17,6 +17,53 @@ def _xyz(lat: str, lon: str):
             F.lit(EARTH_RADIUS_M) * F.sin(p))
 
 
+_AROUND = [(i, j, k) for i in (-1, 0, 1) for j in (-1, 0, 1) for k in (-1, 0, 1)]
+FIRST_CELL_M = 2_000.0
+CELL_GROWTH = 4
+
+
+def nearest_of_other_kind(points: DataFrame) -> DataFrame:
+    """For each point (id, kind, lat, lon) the nearest one of another kind: ``id``, ``nearest`` and ``metres``.
+
+    NULL is a kind of its own. Points are looked up in the cells of a 3-D grid
+    around their own. Whatever lies outside these is farther away than a
+    cell's side, so a neighbour within that distance is certainly the nearest.
+    Points without one go on to cells four times as wide, at last to cells that
+    hold the whole sphere. Of several at the least distance the least id is
+    named. There is no row only if all points are of one kind.
+
+    Each cell keeps the points of its commonest kind apart, and points of that
+    kind are compared with the others only. So a region that belongs to one
+    kind costs no comparisons within it.
+    """
+    x, y, z = _xyz("lat", "lon")
+    kind = F.when(F.col("kind").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), "kind"))
+    points = points.select("id", kind.alias("kind"), "lat", "lon", x.alias("x"), y.alias("y"), z.alias("z")).checkpoint()
+    pending, found, side = points, points.sparkSession.createDataFrame([], f"id {points.schema['id'].dataType.simpleString()}, "
+                                                                       f"nearest {points.schema['id'].dataType.simpleString()}, metres double"), FIRST_CELL_M
+    while True:
+        whole = side >= 2 * EARTH_RADIUS_M
+        cell = [F.floor(F.col(c) / side) for c in ("x", "y", "z")]
+        common = (points.groupBy(F.array(*cell).alias("cell"), "kind").count()
+                  .groupBy("cell").agg(F.max_by("kind", F.struct("count", "kind")).alias("common")))
+        home = points.withColumn("cell", F.array(*cell)).join(common, "cell").select(
+            "cell", (F.col("kind") == F.col("common")).alias("is_common"), F.col("id").alias("nearest"), F.col("kind").alias("other"),
+            F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+        around = F.array(*(F.array(*(c + i for c, i in zip(cell, step, strict=True))) for step in _AROUND))
+        probes = pending.select("id", "kind", "lat", "lon", F.explode(around).alias("cell")).join(common, "cell").select(
+            "id", "kind", "lat", "lon", "cell", F.explode(F.when(
+                F.col("kind") == F.col("common"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("is_common"))
+        metres = haversine_metres(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2"))
+        best = (probes.join(home, ["cell", "is_common"]).where("kind != other")
+                .groupBy("id").agg(F.min(F.struct(metres.alias("metres"), "nearest")).alias("best"))
+                .select("id", "best.nearest", "best.metres").where(F.lit(whole) | (F.col("metres") <= side)).checkpoint())
+        found = found.unionByName(best)
+        pending = pending.join(best.select("id"), "id", "left_anti").checkpoint()
+        if whole or pending.isEmpty():
+            return found
+        side *= CELL_GROWTH
+
+
 def proximity_links(points: DataFrame, max_metres: float) -> DataFrame:
     """Edges (src, dst) that connect every pair of points (id, lat, lon) within
     ``max_metres`` of great-circle distance into one component, without

@@ -3,9 +3,13 @@ pages still missing after a partial run, and a per-page status report."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.session import path_exists
 from stationlake.sources import api
 
 
@@ -71,6 +75,46 @@ def successful_attempts(probes: DataFrame, pages: DataFrame, retries: int = 2) -
     return plan.join(first, ["run_id", "page_number"], "left").select("run_id", "page_number", "first.*")
 
 
+def _landed_waves(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """The responses of each complete wave below ``folder``."""
+    waves = []
+    while path_exists(spark, f"{folder}/wave={len(waves)}/_SUCCESS"):
+        waves.append(spark.read.parquet(f"{folder}/wave={len(waves)}"))
+    return waves
+
+
+def fetch_in_waves(spark: SparkSession, plan: DataFrame, transport: api.Transport, folder: str, retries: int = 2, tasks: int = 8,
+                   with_request: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
+    """Responses (run_id, uf, page_number, attempt, ...) to all requests for the pages of ``plan``, landed in ``folder``.
+
+    The first wave asks for every page. Each further one asks for the pages
+    without a successful response so far, up to ``retries`` times. A wave is
+    landed before the next is planned, so no page is requested again after it
+    has succeeded, also when a stopped run is started again with the same
+    folder: it goes on with the first wave that is not complete.
+
+    ``with_request(pages, attempt)`` may add columns that the transport needs.
+    """
+    waves = _landed_waves(spark, folder)
+    pages = plan.select("run_id", "uf", "page_number")
+    while len(waves) <= retries:
+        left = pages if not waves else waves[-1].where(~api.succeeded(F.col("http_status"), F.col("body"))).select(pages.columns)
+        if waves and left.isEmpty():
+            break
+        attempt = len(waves) + 1
+        wanted = with_request(left, attempt) if with_request else left
+        api.fetch_pages(wanted, transport, tasks).withColumn("attempt", F.lit(attempt)).write.mode("overwrite").parquet(
+            f"{folder}/wave={len(waves)}")
+        waves.append(spark.read.parquet(f"{folder}/wave={len(waves)}"))
+    return reduce(DataFrame.unionByName, waves)
+
+
+def lost_pages(plan: DataFrame, responses: DataFrame) -> DataFrame:
+    """Planned pages (run_id, page_number) that never succeeded."""
+    good = responses.where(api.succeeded(F.col("http_status"), F.col("body"))).select("run_id", "page_number")
+    return plan.select("run_id", "page_number").join(good, ["run_id", "page_number"], "left_anti")
+
+
 def fetched_records(pages: DataFrame, attempts: DataFrame, on_error: str = "fail") -> DataFrame:
     """Stamped records of every planned page, each page counted once, from its successful attempt.
 

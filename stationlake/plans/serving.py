@@ -3,6 +3,8 @@ pre-publication consistency checks and the whole gold refresh."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +34,28 @@ def _quote(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def publish_mart(spark: SparkSession, mart: str, df: DataFrame, path: str) -> str:
-    """Overwrite the mart's Parquet folder and (re)register it as a catalog table."""
+def write_mart(mart: str, df: DataFrame, path: str) -> None:
+    """Write the mart's Parquet folder, one folder per state where readers ask for a state."""
     if mart in gold.STATE_PARTITIONED:
         parquet.write_clustered(df, path, "uf")
     else:
         parquet.write_plain(df, path)
+
+
+def register_mart(spark: SparkSession, mart: str, df: DataFrame, path: str) -> str:
+    """Point the mart's catalog table to ``path``, which holds the rows of ``df``."""
     table = gold.MART_TABLES[mart]
     cols = [c for c in df.columns if c != "uf"] + ["uf"] if mart in gold.STATE_PARTITIONED else df.columns
-    schema = df.select(*cols).schema
-    parquet.register_table(spark, table, path, schema, ["uf"] if mart in gold.STATE_PARTITIONED else ())
+    parquet.register_table(spark, table, path, df.select(*cols).schema, ["uf"] if mart in gold.STATE_PARTITIONED else ())
     return table
 
 
+def publish_mart(spark: SparkSession, mart: str, df: DataFrame, path: str) -> str:
+    """Write one mart and (re)register it as a catalog table."""
+    write_mart(mart, df, path)
+    return register_mart(spark, mart, df, path)
+
+
 def publish_view(spark: SparkSession, mart: str, columns: list[str], state: str | None = "AL") -> str:
     """Create or replace the mart's view. Views filter on the state exactly
     (NULL never matches), and read the table's current files at query time;
@@ -110,15 +121,21 @@ CAPACITY_COLUMNS = ("tancagem_total_posto", "capacidade_estatica_total", "capaci
 def refresh_gold(spark: SparkSession, silver: DataFrame, gold_root: str, state: str = "AL") -> dict[str, str]:
     """Check silver, rebuild all seven marts from one persisted scan, publish
     them as tables and then replace the state views. Returns the table or view
-    of each mart name and view name."""
-    require_non_empty(silver, "silver")
+    of each mart name and view name.
+
+    Each run writes into a new folder below ``gold_root``. Tables are pointed
+    to it once all marts are complete, so a run that fails leaves the old ones
+    readable. Old folders stay for readers that still use them."""
     used = silver.persist()
     try:
+        require_non_empty(used, "silver")
         built = {mart: build(used) for mart, build in gold.MART_BUILDERS.items()}
-        published = {mart: publish_mart(spark, mart, df, f"{gold_root.rstrip('/')}/{gold.MART_TABLES[mart]}")
-                     for mart, df in built.items()}
+        folder = f"{gold_root.rstrip('/')}/{uuid.uuid4().hex}"
+        for mart, df in built.items():
+            write_mart(mart, df, f"{folder}/{gold.MART_TABLES[mart]}")
     finally:
         used.unpersist()
+    published = {mart: register_mart(spark, mart, df, f"{folder}/{gold.MART_TABLES[mart]}") for mart, df in built.items()}
     return published | {view: publish_view(spark, mart, built[mart].columns, state) for mart, view in VIEW_NAMES.items()}
 
 

@@ -17,6 +17,7 @@ from stationlake.functions import (
 )
 from stationlake.operators.relational import explode_items, latest_per_key
 from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_DEDUP_ORDER, SILVER_KEY
+from stationlake.session import path_exists
 
 _ITEM = "_item"
 
@@ -197,11 +198,16 @@ def silver_job(spark, lines: DataFrame, silver_path: str, quarantine_path: str,
     return parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
 
 
-def _path_exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def obtained_dates(rows: DataFrame) -> list:
+    """The distinct obtained dates, which are few: one for each day of the registry, and None."""
+    return [r[0] for r in rows.select("data_obtencao_anp").distinct().collect()]
+
+
+def rows_of_dates(silver: DataFrame, dates: list) -> DataFrame:
+    """Silver rows of these obtained dates, read from their partitions alone."""
+    column = F.col("data_obtencao_anp")
+    known = [d for d in dates if d is not None]
+    return silver.where(column.isin(known) | column.isNull() if None in dates else column.isin(known))
 
 
 def merge_into_silver(spark, silver_path: str, new_rows: DataFrame, stage_path: str) -> None:
@@ -220,23 +226,20 @@ def merge_into_silver(spark, silver_path: str, new_rows: DataFrame, stage_path:
     def read(path: str) -> DataFrame:
         return parquet.read_parquet(spark, path, schema=SILVER_SCHEMA)
 
-    exists = _path_exists(spark, silver_path)
-    if not _path_exists(spark, f"{stage_path}/_SUCCESS"):
+    exists = path_exists(spark, silver_path)
+    if not path_exists(spark, f"{stage_path}/_SUCCESS"):
         merged = new_rows
         if exists:
-            dates = new_rows.select(F.col("data_obtencao_anp").alias("d")).distinct()
-            current = read(silver_path).select(SILVER_COLUMN_NAMES)
-            merged = current.join(dates, F.col("data_obtencao_anp").eqNullSafe(F.col("d")), "left_semi").unionByName(new_rows)
+            merged = rows_of_dates(read(silver_path).select(SILVER_COLUMN_NAMES), obtained_dates(new_rows)).unionByName(new_rows)
         parquet.write_partitioned(deduplicate_silver(merged), stage_path, SILVER_PARTITIONS)
     stage = read(stage_path).select(SILVER_COLUMN_NAMES)
     left = []
     if exists:
         folder = F.regexp_extract("_metadata.file_path", "^(.*)/[^/]*$", 1).alias("folder")
-        held = read(silver_path).select(*SILVER_PARTITIONS, folder).distinct()
+        held = rows_of_dates(read(silver_path), obtained_dates(stage)).select(*SILVER_PARTITIONS, folder).distinct()
         kept = stage.select(*SILVER_PARTITIONS).distinct()
-        same_date = held["data_obtencao_anp"].eqNullSafe(kept["data_obtencao_anp"])
-        left = [r["folder"] for r in held.join(kept, same_date, "left_semi").join(
-            kept, same_date & held["uf"].eqNullSafe(kept["uf"]), "left_anti").select("folder").collect()]
+        same = [held[c].eqNullSafe(kept[c]) for c in SILVER_PARTITIONS]
+        left = [r["folder"] for r in held.join(kept, same, "left_anti").select("folder").collect()]
     parquet.write_dynamic_partitions(stage, silver_path, SILVER_PARTITIONS)
     for folder in left:
         stage.drop(*SILVER_PARTITIONS).limit(0).write.mode("overwrite").parquet(unquote(folder))

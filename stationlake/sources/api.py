@@ -23,6 +23,7 @@ _NUMBER = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 NO_TOTALS_PAGES = 500
 FAILED_PROBE_PAGES = 100
 DEFAULT_PAGE_SIZE = 100
+MOST_PAGES = 1_000_000  # a probe that tells of more is not believed
 
 
 def succeeded(status: Column, body: Column) -> Column:
@@ -44,7 +45,8 @@ def plan_pages(probes: DataFrame) -> DataFrame:
     """Pages 1..n for every run, n taken from its page-1 probe: totalPagina;
     else ceil(totalRegistro / size) with size = tamanhoPagina, else the number
     of records on page 1, else 100; else 500 ('no_totals'). A failed probe
-    gives 100 pages ('probe_failed'). Zero and missing counts are absent."""
+    gives 100 pages ('probe_failed'), as does one that tells of more than a
+    million. Zero and missing counts are absent."""
     v = F.try_parse_json(F.col("body"))
     pages, bad_p = _count(v, "totalPagina")
     total, bad_t = _count(v, "totalRegistro")
@@ -54,6 +56,7 @@ def plan_pages(probes: DataFrame) -> DataFrame:
     per_page = (F.when(size > 0, size).when(n_data > 0, n_data.cast("double"))
                  .otherwise(F.lit(float(DEFAULT_PAGE_SIZE))))
     from_counts = F.when(pages > 0, F.ceil(pages)).when(total > 0, F.ceil(total / per_page))
+    ok = ok & (F.coalesce(from_counts, F.lit(NO_TOTALS_PAGES)) <= MOST_PAGES)
     n = (F.when(~ok, F.lit(FAILED_PROBE_PAGES))
           .otherwise(F.coalesce(from_counts, F.lit(NO_TOTALS_PAGES)))).cast("int")
     fallback = (F.when(~ok, F.lit("probe_failed"))
@@ -112,8 +115,10 @@ Transport = Callable[[str, int, dict], tuple[int | None, str | None, str | None]
 def fetch_pages(plan: DataFrame, transport: Transport, tasks: int, params: dict | None = None) -> DataFrame:
     """Fetch every planned page once, spread over ``tasks`` tasks (which also
     bounds concurrent requests). ``transport(uf, page, params)`` returns
-    (status, body, error) and must be picklable; it never raises for a failed
-    request. Land the result before reusing it: each action would fetch again."""
+    (status, body, error) and must be picklable; what it raises is recorded as
+    a failed request. ``params`` go with every request, and so do the values of
+    the plan's other columns, by name. Land the result before reusing it: each
+    action would fetch again."""
     extra = dict(params or {})
 
     def run(batches: Iterator):
@@ -125,10 +130,11 @@ def fetch_pages(plan: DataFrame, transport: Transport, tasks: int, params: dict
             cols = batch.to_pydict()
             out = {"run_id": [], "uf": [], "page_number": [], "requested_at": [], "http_status": [],
                    "body": [], "error": []}
-            for run_id, uf, page in zip(cols["run_id"], cols["uf"], cols["page_number"]):
+            own = [name for name in cols if name not in ("run_id", "uf", "page_number")]
+            for run_id, uf, page, *values in zip(*(cols[name] for name in ("run_id", "uf", "page_number", *own)), strict=True):
                 started = dt.datetime.now(dt.timezone.utc)
                 try:
-                    status, body, error = transport(uf, page, extra)
+                    status, body, error = transport(uf, page, extra | dict(zip(own, values, strict=True)))
                 except Exception as exc:
                     status, body, error = None, None, f"{type(exc).__name__}: {exc}"
                 for k, v in (("run_id", run_id), ("uf", uf), ("page_number", page),
@@ -142,4 +148,4 @@ def fetch_pages(plan: DataFrame, transport: Transport, tasks: int, params: dict
 
     schema = ("run_id bigint, uf string, page_number int, requested_at timestamp, "
               "http_status int, body string, error string")
-    return plan.select("run_id", "uf", "page_number").repartition(tasks).mapInArrow(run, schema)
+    return plan.repartition(tasks).mapInArrow(run, schema)

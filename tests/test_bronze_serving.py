@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 
 from stationlake import jobs
 from stationlake.plans import gold, serving, silver
-from stationlake.sources import bronze
+from stationlake.schemas import SILVER_PARTITIONS, SILVER_SCHEMA
+from stationlake.sources import bronze, parquet
 from tests.compare import assert_same_rows, duck, rows_of
 
 FOLDERS = ["sf0.01", "odd"]
@@ -103,3 +104,31 @@ def test_refresh_gold_publishes_views(spark, sf001, scratch_dir):
     assert set(tables) == set(gold.MART_TABLES) | set(serving.VIEW_NAMES.values())
     assert spark.table("vw_postos_se").where("uf <> 'SE'").count() == 0
     assert spark.table("vw_temporal").count() == spark.table("tb_gold_temporal").count()
+
+
+def test_failed_refresh_leaves_old_marts_readable(spark, sf0001, scratch_dir, monkeypatch):
+    clean = jobs.silver_stations(spark, sf0001)
+    tables = serving.refresh_gold(spark, clean.where("uf = 'AL'"), scratch_dir)
+    before = {name: spark.table(table).count() for name, table in tables.items()}
+    write, written = serving.write_mart, []
+
+    def fail_at_the_fourth(mart, df, path):
+        if len(written) == 3:
+            raise OSError("made up for the test")
+        written.append(mart)
+        write(mart, df, path)
+
+    monkeypatch.setattr(serving, "write_mart", fail_at_the_fourth)
+    with pytest.raises(OSError):
+        serving.refresh_gold(spark, clean, scratch_dir)
+    assert {name: spark.table(table).count() for name, table in tables.items()} == before
+
+
+def test_silver_merge_reads_only_partitions_of_its_dates(spark, sf0001, scratch_dir):
+    parquet.write_partitioned(jobs.silver_stations(spark, sf0001), scratch_dir, SILVER_PARTITIONS)
+    stored = parquet.read_parquet(spark, scratch_dir, schema=SILVER_SCHEMA)
+    day = stored.agg(F.max("data_obtencao_anp")).first()[0]
+    for dates in ([day], [day, None], [None]):
+        some = silver.rows_of_dates(stored, dates)
+        assert "PartitionFilters: [" in (plan := some._jdf.queryExecution().toString()) and "PartitionFilters: []" not in plan
+        assert some.count() == sum(r[0] in dates for r in stored.select("data_obtencao_anp").collect())

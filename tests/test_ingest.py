@@ -29,6 +29,8 @@ PAGING_CASES = [
     ('{"searchPageFilter":{"totalRegistro":101,"tamanhoPagina":0},"data":[]}', 200, 2, None),
     ('{"searchPageFilter":{"totalPagina":0,"totalRegistro":0,"tamanhoPagina":50},"data":[]}', 200, 500, "no_totals"),
     ('{"searchPageFilter":{"totalPagina":"x"},"data":[]}', 200, 100, "probe_failed"),
+    ('{"searchPageFilter":{"totalPagina":3000000000},"data":[]}', 200, 100, "probe_failed"),
+    ('{"searchPageFilter":{"totalRegistro":1e300},"data":[]}', 200, 100, "probe_failed"),
     ("<html>oops</html>", 200, 100, "probe_failed"),
     (None, 500, 100, "probe_failed"),
 ]
@@ -116,3 +118,26 @@ def test_fetching_retries_and_reports_lost_pages(spark):
     assert [tuple(r)[:5] for r in found] == [(1, 1, 0, 3, 3), (1, 1, 2, 3, 3)]
     with pytest.raises(RuntimeError, match="2 planned pages"):
         ingest.fetched_records(pages, attempts)
+
+
+def test_fetching_in_waves_asks_again_only_for_failed_pages(spark, scratch_dir):
+    plan = spark.createDataFrame([(1, "AL", p) for p in range(6)], "run_id long, uf string, page_number int")
+
+    def transport(uf, page, params):
+        # Page n succeeds at its attempt n; the last one never answers.
+        if page == 5:
+            raise TimeoutError("made up for the test")
+        return (200, '{"data": []}', None) if params["attempt"] >= page else (500, None, "busy")
+
+    def numbered(pages, attempt):
+        return pages.withColumn("attempt", F.lit(attempt))
+
+    first = ingest.fetch_in_waves(spark, plan, transport, scratch_dir, retries=0, with_request=numbered)
+    assert first.count() == 6
+    # Started again, it goes on after the wave that has landed.
+    found = ingest.fetch_in_waves(spark, plan, transport, scratch_dir, retries=2, with_request=numbered)
+    asked = sorted((r["page_number"], r["attempt"], r["http_status"]) for r in found.na.fill(0).collect())
+    assert asked == [(0, 1, 200), (1, 1, 200), (2, 1, 500), (2, 2, 200), (3, 1, 500), (3, 2, 500), (3, 3, 200),
+                     (4, 1, 500), (4, 2, 500), (4, 3, 500), (5, 1, 0), (5, 2, 0), (5, 3, 0)]
+    assert sorted(r["page_number"] for r in ingest.lost_pages(plan, found).collect()) == [4, 5]
+    assert ingest.fetch_in_waves(spark, plan.limit(0), transport, f"{scratch_dir}/none", with_request=numbered).count() == 0
