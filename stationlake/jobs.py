@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.plans import analytics, competition, gold, history, identity, ingest, prices, quality, serving, silver, units
+from stationlake.plans import analytics, base, competition, gold, history, identity, ingest, map_tiles, prices, quality, serving, silver, units
 from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_SCHEMA
 from stationlake.session import checkpoint_root, work_dir
 from stationlake.sources import api, bronze, parquet
@@ -387,6 +387,19 @@ def nearest_competitor(spark: SparkSession, tables: str) -> DataFrame:
     return competition.nearest_competitor(gold.station_profile(_silver(spark, tables)))
 
 
+def distributor_base(spark: SparkSession, tables: str) -> DataFrame:
+    """Each distributor's number of stations, with those new, won and lost, on every day that changes it."""
+    return base.distributor_base(history.station_history(_records(spark, tables)))
+
+
+def map_window(spark: SparkSession, tables: str) -> DataFrame:
+    """Map points around the state AL, read from points stored by place."""
+    points = gold.station_map(_silver(spark, tables))
+    path = work_dir(spark, "map")
+    map_tiles.write_map_tiles(points, path)
+    return map_tiles.map_window(spark, path, points.schema)
+
+
 # ---- whole runs ----------------------------------------------------------------
 
 def refresh_gold(spark: SparkSession, tables: str) -> DataFrame:
