@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.plans import analytics, base, competition, gold, history, identity, ingest, map_tiles, prices, quality, serving, silver, units
+from stationlake.plans import analytics, base, competition, gold, history, identity, ingest, map_tiles, names, prices, quality, serving, silver, units
 from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_SCHEMA
 from stationlake.session import checkpoint_root, work_dir
 from stationlake.sources import api, bronze, parquet
@@ -400,6 +400,12 @@ def map_window(spark: SparkSession, tables: str) -> DataFrame:
     return map_tiles.map_window(spark, path, points.schema)
 
 
+def similar_names(spark: SparkSession, tables: str) -> DataFrame:
+    """City and distributor names one edit away from a commoner name."""
+    checkpoint_root(spark)
+    return names.similar_names(_silver(spark, tables))
+
+
 # ---- whole runs ----------------------------------------------------------------
 
 def refresh_gold(spark: SparkSession, tables: str) -> DataFrame:
@@ -452,3 +458,19 @@ def price_by_city_week(spark: SparkSession, tables: str) -> DataFrame:
 
 def price_by_distributor(spark: SparkSession, tables: str) -> DataFrame:
     return prices.price_by_distributor(_prices(spark, tables), history.station_history(_records(spark, tables)))
+
+
+def price_index(spark: SparkSession, tables: str) -> DataFrame:
+    """Price index per state and product, from week to week over the same stations."""
+    return prices.price_index(_prices(spark, tables))
+
+
+def survey_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """Surveyed and registered stations, and where survey and registry disagree."""
+    return prices.survey_reconciliation(_prices(spark, tables), _silver(spark, tables))
+
+
+def local_price_competition(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly prices beside those of the stations within 5 km."""
+    checkpoint_root(spark)
+    return competition.local_price_competition(_prices(spark, tables), gold.station_profile(_silver(spark, tables)))

@@ -104,3 +104,18 @@ def proximity_links(points: DataFrame, max_metres: float) -> DataFrame:
     near = pairs.where(haversine_metres(F.col("alat"), F.col("alon"), F.col("blat"), F.col("blon"))
                        <= max_metres)
     return stars.unionByName(near.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+
+
+def places_within(places: DataFrame, max_metres: float) -> DataFrame:
+    """(id, near): every pair of ``places`` (id, lat, lon) at most ``max_metres`` apart, both ways and each with itself.
+
+    Places are looked up in the cells around their own, whose side is the
+    straight line through the sphere between two points that far apart.
+    """
+    side = 2 * EARTH_RADIUS_M * math.sin(min(max_metres / (2 * EARTH_RADIUS_M), math.pi / 2)) * (1 + 1e-9) + 1e-3
+    cell = [F.floor(c / side) for c in _xyz("lat", "lon")]
+    home = places.select(F.array(*cell).alias("cell"), F.col("id").alias("near"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+    around = F.array(*(F.array(*(c + i for c, i in zip(cell, step, strict=True))) for step in _AROUND))
+    metres = haversine_metres(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2"))
+    return (places.select("id", "lat", "lon", F.explode(around).alias("cell")).join(home, "cell")
+            .where((F.col("id") == F.col("near")) | (metres <= max_metres)).select("id", "near"))

@@ -79,3 +79,61 @@ def price_by_distributor(prices: DataFrame, history: DataFrame) -> DataFrame:
     whole = Window.partitionBy(*market)
     return months.select("distribuidora", *market, "postos", "precos", (F.col("total") / F.col("precos")).alias("preco_medio"),
                          (F.sum("total").over(whole) / F.sum("precos").over(whole)).alias("preco_medio_mercado"))
+
+
+def weekly_station_prices(prices: DataFrame, *place: str) -> DataFrame:
+    """The latest price of each station, product and week (from Monday), within each ``place`` if named."""
+    return prices.groupBy(*place, "cnpj", "produto_nome", F.trunc("data_coleta", "week").alias("semana")).agg(
+        F.max_by("preco_venda", "data_coleta").alias("preco"))
+
+
+def price_index(prices: DataFrame) -> DataFrame:
+    """Chained price index per state and product that compares each week with the same stations' earlier prices.
+
+    The base of a week is the latest earlier week that shares a station with
+    it. That is the latest of the weeks in which its stations were priced last,
+    and the shared stations are those priced last in that very week. So one
+    window over each station finds both, and no two weeks are joined.
+    """
+    market = ["uf", "produto_nome"]
+    earlier = Window.partitionBy(*market, "cnpj").orderBy("semana")
+    change = F.log("preco") - F.log(F.lag("preco").over(earlier))
+    steps = (weekly_station_prices(prices, "uf")
+             .select(*market, "semana", F.lag("semana").over(earlier).alias("base"), change.alias("change"))
+             .groupBy(*market, "semana", "base").agg(F.count("change").alias("compared"), F.avg("change").alias("change"))
+             .groupBy(*market, "semana").agg(F.max(F.struct("base", "compared", "change")).alias("step")))
+
+    # A series has one entry for each week of the calendar at most, so it fits in a row.
+    series = steps.groupBy(*market).agg(F.array_sort(F.collect_list(F.struct("semana", "step"))).alias("weeks"))
+
+    def chained(done, week):
+        base = F.array_position(F.col("weeks.semana"), week["step"]["base"])
+        before = F.get(done, F.coalesce(base, F.size(done)).cast("int") - 1)
+        return F.concat(done, F.array(F.coalesce(before * F.exp(F.coalesce(week["step"]["change"], F.lit(0.0))), F.lit(100.0))))
+
+    levels = F.aggregate("weeks", F.array().cast("array<double>"), chained)
+    rows = series.select(*market, F.explode(F.arrays_zip("weeks", levels.alias("levels"))).alias("row"))
+    return rows.select(*market, "row.weeks.semana", F.col("row.weeks.step.compared").alias("postos_comparados"),
+                       F.exp("row.weeks.step.change").alias("relacao"), F.col("row.levels").alias("indice"))
+
+
+def survey_reconciliation(prices: DataFrame, silver: DataFrame) -> DataFrame:
+    """Every surveyed or registered station, and whether survey and registry know it at the same place.
+
+    Both tables are counted by station and place first, so a tax id with very
+    many rows is no hot key, and are then grouped together instead of joined.
+    """
+    digits = F.regexp_replace("cnpj", "[^0-9]", "")
+    surveyed = prices.select("cnpj", "uf", "municipio", "data_coleta", F.lit(False).alias("registered"))
+    registered = silver.select(digits.alias("cnpj"), "uf", "municipio", F.lit(None).cast("date").alias("data_coleta"),
+                               F.lit(True).alias("registered")).where(F.length("cnpj") == 14)
+    places = surveyed.unionByName(registered).groupBy("cnpj", "uf", "municipio").agg(
+        F.count_if(~F.col("registered")).alias("precos"), F.max("data_coleta").alias("ultima_coleta"),
+        F.max("registered").alias("registered"))
+    same = F.col("registered") & (F.col("precos") > 0) & F.col("uf").isNotNull() & F.col("municipio").isNotNull()
+    stations = places.groupBy("cnpj").agg(
+        F.sum("precos").alias("precos"), F.max("ultima_coleta").alias("ultima_coleta"),
+        F.max("registered").alias("registered"), F.max(same).alias("same"))
+    state = (F.when(~F.col("registered"), "not_registered").when(F.col("precos") == 0, "not_surveyed")
+             .when(F.col("same"), "matched").otherwise("place_differs"))
+    return stations.select("cnpj", state.alias("situacao"), "precos", "ultima_coleta")
