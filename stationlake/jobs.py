@@ -10,7 +10,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stationlake.plans import analytics, base, competition, gold, history, identity, ingest, map_tiles, names, prices, quality, serving, silver, units
+from stationlake.plans import (
+    analytics,
+    base,
+    competition,
+    forecast,
+    gold,
+    history,
+    identity,
+    ingest,
+    map_tiles,
+    names,
+    prices,
+    quality,
+    serving,
+    silver,
+    units,
+)
 from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_PARTITIONS, SILVER_SCHEMA
 from stationlake.session import checkpoint_root, work_dir
 from stationlake.sources import api, bronze, parquet
@@ -474,3 +490,9 @@ def local_price_competition(spark: SparkSession, tables: str) -> DataFrame:
     """Weekly prices beside those of the stations within 5 km."""
     checkpoint_root(spark)
     return competition.local_price_competition(_prices(spark, tables), gold.station_profile(_silver(spark, tables)))
+
+
+def price_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """City prices of the last four surveyed weeks, as forecast from the weeks before."""
+    checkpoint_root(spark)
+    return forecast.price_forecast(prices.price_by_city_week(_prices(spark, tables)).checkpoint())
