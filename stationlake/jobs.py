@@ -255,11 +255,11 @@ def station_history_scd2(spark: SparkSession, tables: str) -> DataFrame:
     latest = F.lit(_latest_day(records)).cast("date")
     root = work_dir(spark, "station_history")
     path = parquet.write_version(
-        history.station_history(records.where(F.col("ingestion_date") < latest)), root, 0)
-    merged = history.merge_history_day(spark.read.parquet(path),
-                                       records.where(F.col("ingestion_date") == latest))
+        history.marked_history(records.where(F.col("ingestion_date") < latest)), root, 0)
+    merged = history.merge_history_days(spark.read.parquet(path),
+                                        records.where(F.col("ingestion_date") == latest))
     path = parquet.write_version(merged, root, 1)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).drop("days")
 
 
 # ---- bronze layer ------------------------------------------------------------

@@ -50,25 +50,36 @@ def validity_periods(snap: DataFrame, entity: str, day: str, values: Sequence[st
             .select(entity, start, end, *values, current))
 
 
-def merge_period_day(history: DataFrame, day_snap: DataFrame, entity: str, day: str,
-                     values: Sequence[str], start: str = "valid_from", end: str = "valid_to",
-                     current: str = "is_current") -> DataFrame:
-    """Merge one day's snapshots into a period history: a changed entity's open
-    period is closed on ``day`` and a new one opens; unchanged or absent
-    entities keep their rows. Rerunning the same day changes nothing, and so
-    does a day not after the open period's start."""
-    open_p = history.where(F.col(current)).select(
-        entity, F.col(start).alias("_start"), *[F.col(v).alias("_cur_" + v) for v in values])
-    joined = day_snap.join(open_p, entity, "left")
-    opens = joined.where(F.col("_start").isNull()
-                         | ((F.col(day) > F.col("_start")) & _differs(values, "_cur_")))
-    to_close = opens.where(F.col("_start").isNotNull()).select(
-        entity, F.col("_start").alias(start), F.col(day).alias("_closed_on"))
-    kept = history.join(to_close.select(entity, start), [entity, start], "left_anti")
-    closed = (history.join(to_close, [entity, start], "inner")
-              .withColumn(end, F.col("_closed_on")).withColumn(current, F.lit(False))
-              .select(entity, start, end, *values, current))
-    new = opens.select(entity, F.col(day).alias(start), F.lit(None).cast("date").alias(end),
-                       *values, F.lit(True).alias(current))
-    cols = [entity, start, end, *values, current]
-    return kept.select(*cols).unionByName(closed).unionByName(new.select(*cols))
+def marked_periods(snap: DataFrame, entity: str, day: str, values: Sequence[str],
+                   start: str = "valid_from", end: str = "valid_to",
+                   current: str = "is_current", marks: str = "days") -> DataFrame:
+    """Validity periods that also hold, in ``marks``, the days on which they were seen.
+
+    ``snap`` has one row per (entity, day), so the marks of a period are no
+    more than the days of the calendar.
+    """
+    w = Window.partitionBy(entity).orderBy(day)
+    nxt = Window.partitionBy(entity).orderBy(start)
+    starts = snap.select(entity, day, *values, F.lag(day).over(w).isNull().alias("_first"),
+                         *[F.lag(v).over(w).alias("_prev_" + v) for v in values])
+    numbered = starts.withColumn("_period", F.count_if(F.col("_first") | _differs(values, "_prev_")).over(w))
+    return (numbered.groupBy(entity, "_period", *values)
+            .agg(F.min(day).alias(start), F.array_sort(F.collect_list(day)).alias(marks))
+            .withColumn(end, F.lead(start).over(nxt)).withColumn(current, F.col(end).isNull())
+            .select(entity, start, end, *values, current, marks))
+
+
+def merge_days(history: DataFrame, snap: DataFrame, entity: str, day: str, values: Sequence[str],
+               marks: str = "days") -> DataFrame:
+    """Merge the snapshots of any days into marked periods, in whatever order days arrive.
+
+    A day inside a period with other values splits it, since the marks tell on
+    which later days the old values were seen again. A day that comes again
+    replaces the values of the entities that it holds. Only their periods are
+    formed anew; all others pass unchanged.
+    """
+    arrived = snap.select(entity).distinct()
+    seen = (history.join(arrived, entity, "left_semi").select(entity, F.explode(marks).alias(day), *values)
+            .join(snap.select(entity, day), [entity, day], "left_anti"))
+    again = marked_periods(seen.unionByName(snap.select(entity, day, *values)), entity, day, values, marks=marks)
+    return history.join(arrived, entity, "left_anti").select(again.columns).unionByName(again)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import dms_to_decimal, normalize_text, parse_utc_timestamp
-from stationlake.operators.changes import changes_between_days, merge_period_day, validity_periods
+from stationlake.operators.changes import changes_between_days, marked_periods, merge_days, validity_periods
 from stationlake.operators.relational import latest_per_key
 
 ENTITY, DAY = "cnpj", "ingestion_date"
@@ -130,9 +130,14 @@ def station_history(records: DataFrame) -> DataFrame:
     return validity_periods(history_snapshots(records), ENTITY, DAY, HISTORY_ATTRS)
 
 
-def merge_history_day(history: DataFrame, day_records: DataFrame) -> DataFrame:
-    """Merge one ingestion day into the history, closing changed periods."""
-    return merge_period_day(history, history_snapshots(day_records), ENTITY, DAY, HISTORY_ATTRS)
+def marked_history(records: DataFrame) -> DataFrame:
+    """The history as it is stored: each period with the ``days`` on which it was seen."""
+    return marked_periods(history_snapshots(records), ENTITY, DAY, HISTORY_ATTRS)
+
+
+def merge_history_days(history: DataFrame, records: DataFrame) -> DataFrame:
+    """Merge whole ingestion days into the stored history: late ones too, in any order."""
+    return merge_days(history, history_snapshots(records), ENTITY, DAY, HISTORY_ATTRS)
 
 
 HISTORY_SQL = {
