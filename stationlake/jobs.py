@@ -50,8 +50,8 @@ def _published_mart(spark: SparkSession, tables: str, mart: str) -> DataFrame:
     path = work_dir(spark, gold.MART_TABLES[mart])
     if mart in gold.STATE_PARTITIONED:
         parquet.write_clustered(df, path, "uf")
-    else:
-        parquet.write_plain(df, path)
+        return parquet.read_parquet(spark, path, schema=df.schema, columns=df.columns, partition_cols=["uf"])
+    parquet.write_plain(df, path)
     return parquet.read_parquet(spark, path, schema=df.schema, columns=df.columns)
 
 
@@ -155,7 +155,7 @@ def dashboard_slice(spark: SparkSession, tables: str) -> DataFrame:
     only that state's folders are scanned."""
     path = work_dir(spark, "silver")
     parquet.write_partitioned(_silver(spark, tables), path, SILVER_PARTITIONS)
-    stored = parquet.read_parquet(spark, path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
+    stored = parquet.read_parquet(spark, path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES, partition_cols=SILVER_PARTITIONS)
     return analytics.dashboard_slice(stored, states=["AL"])
 
 
@@ -438,7 +438,7 @@ def registry_to_gold(spark: SparkSession, tables: str) -> DataFrame:
     lines = bronze.read_bronze_text(spark, f"{root}/bronze")
     clean = silver.silver_job(spark, lines, f"{root}/silver", f"{root}/quarantine")
     published = serving.refresh_gold(spark, clean, f"{root}/gold")
-    return spark.table(published["station_profile"]).select(gold.station_profile(clean).columns)
+    return parquet.restore_blanks(spark.table(published["station_profile"]), ["uf"]).select(gold.station_profile(clean).columns)
 
 
 # ---- units and prices ------------------------------------------------------------
@@ -461,7 +461,7 @@ def price_silver(spark: SparkSession, tables: str) -> DataFrame:
     prices.rejected_prices(read_table(spark, tables, PRICE_SURVEYS)).write.parquet(f"{root}/quarantine")
     clean = _prices(spark, tables)
     parquet.write_partitioned(clean, f"{root}/silver", ["uf", "data_coleta"])
-    return parquet.read_parquet(spark, f"{root}/silver", schema=clean.schema, columns=clean.columns)
+    return parquet.read_parquet(spark, f"{root}/silver", schema=clean.schema, columns=clean.columns, partition_cols=["uf"])
 
 
 def station_price_history(spark: SparkSession, tables: str) -> DataFrame:

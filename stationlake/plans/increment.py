@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stationlake.operators.relational import require_non_empty
 from stationlake.plans import gold
 from stationlake.plans.silver import deduplicate_silver, exploded_rows, merge_into_silver, obtained_dates, rows_of_dates
-from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_KEY, SILVER_SCHEMA
+from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_KEY, SILVER_PARTITIONS, SILVER_SCHEMA
 from stationlake.session import path_exists
 from stationlake.sources import parquet
 
@@ -118,7 +118,7 @@ def update_gold(spark: SparkSession, records: DataFrame, silver_path: str, gold_
     merged, so the marts miss nothing that silver already holds.
     """
     def stored() -> DataFrame:
-        return parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
+        return parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES, partition_cols=SILVER_PARTITIONS)
 
     if not path_exists(spark, f"{stage}/changes/_SUCCESS"):
         silver_changes(stored(), records).write.mode("overwrite").parquet(f"{stage}/changes")

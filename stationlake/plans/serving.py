@@ -68,7 +68,7 @@ def publish_view(spark: SparkSession, mart: str, columns: list[str], state: str
         sql = f"CREATE OR REPLACE VIEW {name} AS SELECT {select} FROM {table}"
     else:
         name = f"{base}_{state.lower()}"
-        sql = f"CREATE OR REPLACE VIEW {name} AS SELECT {select} FROM {table} WHERE uf = {_quote(state)}"
+        sql = f"CREATE OR REPLACE VIEW {name} AS SELECT {select} FROM {table} WHERE uf = {_quote(state or parquet.BLANK)}"
     spark.sql(sql)
     return name
 

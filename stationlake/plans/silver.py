@@ -195,7 +195,7 @@ def silver_job(spark, lines: DataFrame, silver_path: str, quarantine_path: str,
         quarantine_path)
     rows = silver_stations(bronze.bronze_records(chosen), processed_at)
     parquet.write_partitioned(rows, silver_path, SILVER_PARTITIONS)
-    return parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
+    return parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES, partition_cols=SILVER_PARTITIONS)
 
 
 def obtained_dates(rows: DataFrame) -> list:
@@ -224,7 +224,7 @@ def merge_into_silver(spark, silver_path: str, new_rows: DataFrame, stage_path:
     from stationlake.sources import parquet
 
     def read(path: str) -> DataFrame:
-        return parquet.read_parquet(spark, path, schema=SILVER_SCHEMA)
+        return parquet.read_parquet(spark, path, schema=SILVER_SCHEMA, partition_cols=SILVER_PARTITIONS)
 
     exists = path_exists(spark, silver_path)
     if not path_exists(spark, f"{stage_path}/_SUCCESS"):
@@ -252,7 +252,7 @@ def backfill_silver(spark, records: DataFrame, silver_path: str, stage_path: str
     chosen = records.where(F.col("ingestion_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     rows = deduplicate_silver(exploded_rows(chosen, processed_at))
     merge_into_silver(spark, silver_path, rows, stage_path)
-    from stationlake.schemas import SILVER_SCHEMA
+    from stationlake.schemas import SILVER_PARTITIONS, SILVER_SCHEMA
     from stationlake.sources import parquet
 
-    return parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES)
+    return parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES, partition_cols=SILVER_PARTITIONS)

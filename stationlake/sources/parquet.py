@@ -9,11 +9,29 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+BLANK = "__BLANK__"  # the folder name of '', which Spark would otherwise store like NULL
+
+
+def _named_blanks(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """``df`` with '' in text columns that become folders replaced by a name."""
+    kinds = dict(df.dtypes)
+    return df.withColumns({c: F.when(F.col(c) == "", BLANK).otherwise(F.col(c)) for c in partition_cols if kinds[c] == "string"})
+
+
+def restore_blanks(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Rows as they were before they were written: '' in place of its folder name.
+
+    Filters on the columns still select folders.
+    """
+    kinds = dict(df.dtypes)
+    return df.withColumns({c: F.when(F.col(c) == BLANK, "").otherwise(F.col(c)) for c in partition_cols if kinds[c] == "string"})
+
+
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
                       mode: str = "overwrite", compression: str = "snappy") -> None:
     """Hive-partitioned Parquet. ``rebalance`` spreads large partitions over
     tasks while keeping files per folder few; AQE sizes the shuffle."""
-    (df.hint("rebalance", *map(F.col, partition_cols))
+    (_named_blanks(df, partition_cols).hint("rebalance", *map(F.col, partition_cols))
        .write.mode(mode)
        .option("compression", compression)
        .partitionBy(*partition_cols)
@@ -23,7 +41,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str],
 def write_clustered(df: DataFrame, path: str, column: str, mode: str = "overwrite") -> None:
     """One folder per value of ``column`` with a single file each: the rows are
     shuffled by the column first. Suited to marts with a few rows per value."""
-    df.repartition(column).write.mode(mode).partitionBy(column).parquet(path)
+    _named_blanks(df, [column]).repartition(column).write.mode(mode).partitionBy(column).parquet(path)
 
 
 def write_plain(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -32,7 +50,7 @@ def write_plain(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def write_dynamic_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``, keeping every other folder."""
-    (df.hint("rebalance", *map(F.col, partition_cols))
+    (_named_blanks(df, partition_cols).hint("rebalance", *map(F.col, partition_cols))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols)
@@ -40,15 +58,16 @@ def write_dynamic_partitions(df: DataFrame, path: str, partition_cols: Sequence[
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                 columns: Sequence[str] | None = None) -> DataFrame:
+                 columns: Sequence[str] | None = None, partition_cols: Sequence[str] = ()) -> DataFrame:
     """Read a Parquet folder (partition columns recovered from paths) with an
     explicit schema when given, so empty or all-NULL partitions keep their types,
     and return the columns in ``columns`` order (partition columns would
-    otherwise come last)."""
+    otherwise come last). Name the text columns that are folders in
+    ``partition_cols``, so that '' is told from NULL in them."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(path)
+    df = restore_blanks(reader.parquet(path), partition_cols)
     if columns is not None:
         df = df.select(*columns)
     return df
@@ -57,7 +76,8 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = N
 def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType,
                    partition_cols: Sequence[str] = ()) -> str:
     """Expose a Parquet folder as an external catalog table and discover its
-    partitions, so SQL filters on partition columns prune folders. A previous
+    partitions, so SQL filters on partition columns prune folders. A blank text
+    in them shows as ``BLANK``. A previous
     external table of that name is redefined, its files untouched; a managed
     one is refused, since dropping it would delete its data."""
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
@@ -73,7 +93,7 @@ def register_table(spark: SparkSession, name: str, path: str, schema: T.StructTy
 
 def partition_rows(spark: SparkSession, table: str, partition_cols: Sequence[str]) -> DataFrame:
     """Row count per partition of a catalog table."""
-    return spark.table(table).groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows"))
+    return restore_blanks(spark.table(table), partition_cols).groupBy(*partition_cols).agg(F.count(F.lit(1)).alias("rows"))
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:

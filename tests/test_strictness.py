@@ -119,3 +119,32 @@ def test_a_large_partition_is_written_by_several_tasks(spark, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     assert files > 1
+
+
+def test_blank_states_stay_apart_from_missing_ones(spark, sf0001, scratch_dir):
+    """Through partitioned files, per-state files, a merge and a catalog table."""
+    records = spark.read.parquet(f"{sf0001}/station_records.parquet")
+    third = F.crc32("cnpj") % 3
+    state = F.when(third == 0, " ").when(third == 1, None).otherwise(F.col("uf"))
+    clean = silver.silver_stations(records.withColumn("uf", state)).drop("processed_at").withColumn(
+        "processed_at", F.lit("2025-01-01").cast("timestamp")).select(SILVER_COLUMN_NAMES).checkpoint()
+    expected = {r["uf"]: r["count"] for r in clean.groupBy("uf").count().collect()}
+    assert expected[""] and expected[None]
+
+    def states(df):
+        return {r["uf"]: r["count"] for r in df.groupBy("uf").count().collect()}
+
+    def stored():
+        return parquet.read_parquet(spark, f"{scratch_dir}/silver", schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES,
+                                    partition_cols=SILVER_PARTITIONS)
+
+    parquet.write_partitioned(clean, f"{scratch_dir}/silver", SILVER_PARTITIONS)
+    assert states(stored()) == expected
+    silver.merge_into_silver(spark, f"{scratch_dir}/silver", clean.where("uf = ''"), f"{scratch_dir}/stage")
+    assert states(stored()) == expected
+    assert stored().where("uf = ''").count() == expected[""]
+    parquet.write_clustered(clean.select("uf", "cnpj"), f"{scratch_dir}/mart", "uf")
+    schema = clean.select("cnpj", "uf").schema
+    assert states(parquet.read_parquet(spark, f"{scratch_dir}/mart", schema=schema, partition_cols=["uf"])) == expected
+    table = parquet.register_table(spark, "blank_states", f"{scratch_dir}/mart", schema, ["uf"])
+    assert {r["uf"]: r["rows"] for r in parquet.partition_rows(spark, table, ["uf"]).collect()} == expected
