@@ -106,16 +106,28 @@ def proximity_links(points: DataFrame, max_metres: float) -> DataFrame:
     return stars.unionByName(near.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def places_within(places: DataFrame, max_metres: float) -> DataFrame:
-    """(id, near): every pair of ``places`` (id, lat, lon) at most ``max_metres`` apart, both ways and each with itself.
+def pairs_within(points: DataFrame, max_metres: float, same: list[str]) -> DataFrame:
+    """(a, b): every two rows of ``points`` (lat, lon, ...) that agree in the columns ``same`` and lie at most ``max_metres`` apart.
 
-    Places are looked up in the cells around their own, whose side is the
-    straight line through the sphere between two points that far apart.
+    Pairs come both ways, and each row with itself. Their number grows with
+    the square of the density, so aggregate them by ``a`` at once: then they
+    are added up as they are found and never stored.
+
+    Rows are looked up in a 3-D grid whose cells are twice as wide as the
+    straight line through the sphere between two points that far apart, so
+    that each row reaches two cells in every direction at most. The line's length
+    settles all pairs but those within a hair of the limit.
     """
-    side = 2 * EARTH_RADIUS_M * math.sin(min(max_metres / (2 * EARTH_RADIUS_M), math.pi / 2)) * (1 + 1e-9) + 1e-3
-    cell = [F.floor(c / side) for c in _xyz("lat", "lon")]
-    home = places.select(F.array(*cell).alias("cell"), F.col("id").alias("near"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
-    around = F.array(*(F.array(*(c + i for c, i in zip(cell, step, strict=True))) for step in _AROUND))
-    metres = haversine_metres(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2"))
-    return (places.select("id", "lat", "lon", F.explode(around).alias("cell")).join(home, "cell")
-            .where((F.col("id") == F.col("near")) | (metres <= max_metres)).select("id", "near"))
+    chord = 2 * EARTH_RADIUS_M * math.sin(min(max_metres / (2 * EARTH_RADIUS_M), math.pi / 2))
+    surely, hardly = max(chord * (1 - 1e-9) - 1e-3, 0.0), chord * (1 + 1e-9) + 1e-3
+    axes = ["x", "y", "z"]
+    placed = points.select(*same, F.struct("*", *(c.alias(n) for c, n in zip(_xyz("lat", "lon"), axes, strict=True))).alias("b"))
+    reached = placed.withColumnRenamed("b", "a")
+    for n in axes:
+        placed = placed.withColumn(n, F.floor(F.col(f"b.{n}") / (2 * hardly)))
+        low, high = (F.floor((F.col(f"a.{n}") + d) / (2 * hardly)) for d in (-hardly, hardly))
+        reached = reached.withColumn(n, F.explode(F.sequence(low, high)))
+    line = sum(((F.col(f"a.{n}") - F.col(f"b.{n}")) * (F.col(f"a.{n}") - F.col(f"b.{n}")) for n in axes), F.lit(0.0))
+    metres = haversine_metres(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon"))
+    return (reached.join(placed, [*same, *axes]).where(line <= hardly ** 2)
+            .where((line < surely ** 2) | (metres <= max_metres)).select("a", "b"))

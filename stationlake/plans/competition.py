@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.operators.spatial import nearest_of_other_kind, places_within
+from stationlake.operators.spatial import nearest_of_other_kind, pairs_within
 from stationlake.plans.prices import weekly_station_prices
 
 SAME_PLACE_M = 0.01  # nearer than this, two positions are one
@@ -36,27 +36,22 @@ def nearest_competitor(profiles: DataFrame) -> DataFrame:
 def local_price_competition(prices: DataFrame, profiles: DataFrame, max_metres: float = 5_000.0) -> DataFrame:
     """Each station's weekly price beside those of all stations at most ``max_metres`` away.
 
-    Stations at one position count together, as the number of stations at each
-    price. So neighbourhoods are added up from positions and prices instead of
-    pairs of stations, and a position that thousands of stations share, such as
-    the centre of a city, costs no more than any other.
+    Stations with one position and price count together. Neighbours are added
+    up as they are found, so what is stored grows with the prices, not with the
+    pairs of stations.
     """
-    position = F.struct(F.col("latitude_mapa").alias("lat"), F.col("longitude_mapa").alias("lon"))
-    stations = located(profiles).select("cnpj", position.alias("id"))
     week = ["produto_nome", "semana"]
+    level = ["lat", "lon", *week, "preco"]
+    stations = located(profiles).select("cnpj", F.col("latitude_mapa").alias("lat"), F.col("longitude_mapa").alias("lon"))
     priced = weekly_station_prices(prices).join(stations, "cnpj").checkpoint()
-    near = places_within(priced.select("id", "id.*").distinct(), max_metres)
-    here = priced.groupBy(F.col("id").alias("near"), *week, "preco").agg(F.count("*").alias("n"))
-    levels = near.join(here, "near").groupBy("id", *week, "preco").agg(F.sum("n").alias("n"))
-
-    around = Window.partitionBy("id", *week)
-    rising = around.orderBy("preco")
-    total, value = F.sum("n").over(around), F.sum(F.col("n") * F.col("preco")).over(around)
-    cheaper = F.sum("n").over(rising) - F.col("n")
-    # The cheapest neighbour of a station that alone has the least price is at the next one.
-    least = F.when((cheaper == 0) & (F.col("n") == 1), F.lead("preco").over(rising)).otherwise(F.min("preco").over(around))
-    market = levels.select("id", *week, "preco", (total - 1).alias("vizinhos"), cheaper.alias("mais_baratos"),
-                           F.when(total > 1, (value - F.col("preco")) / (total - 1)).alias("preco_medio_vizinhos"),
-                           least.alias("preco_minimo_vizinhos"))
-    return priced.join(market, ["id", *week, "preco"]).select(
-        "cnpj", *week, "preco", "vizinhos", "mais_baratos", "preco_medio_vizinhos", "preco_minimo_vizinhos")
+    levels = priced.groupBy(*level).agg(F.count("*").alias("n"))
+
+    own, other, n = F.col("a.preco"), F.col("b.preco"), F.col("b.n")
+    itself = (F.col("a.lat") == F.col("b.lat")) & (F.col("a.lon") == F.col("b.lon")) & (own == other)
+    market = (pairs_within(levels, max_metres, week).groupBy(*(F.col(f"a.{c}").alias(c) for c in level)).agg(
+        (F.sum(n) - 1).alias("vizinhos"), F.sum(F.when(other < own, n).otherwise(0)).alias("mais_baratos"),
+        F.sum(F.when(itself, n - 1).otherwise(n) * other).alias("soma"),
+        F.min(F.when(~itself | (n > 1), other)).alias("preco_minimo_vizinhos")))
+    return priced.join(market, level).select(
+        "cnpj", *week, "preco", "vizinhos", "mais_baratos",
+        F.when(F.col("vizinhos") > 0, F.col("soma") / F.col("vizinhos")).alias("preco_medio_vizinhos"), "preco_minimo_vizinhos")
