@@ -8,6 +8,7 @@ import pytest
 from stationlake import jobs
 from stationlake.functions.geo import EARTH_RADIUS_M
 from stationlake.plans import competition, gold, prices
+from tests.compare import shuffled_rows
 
 
 def _prices(spark, tables):
@@ -123,20 +124,6 @@ def test_competition_at_shared_places_and_across_the_date_line(spark):
     assert competition.local_price_competition(rows.limit(0), profiles).count() == 0
 
 
-def _shuffled_rows(df):
-    """Rows written to the shuffles of the plan that has run."""
-    waiting, rows = [df._jdf.queryExecution().executedPlan()], 0
-    while waiting:
-        node = waiting.pop()
-        kind = node.getClass().getSimpleName()
-        inner = "executedPlan" if kind == "AdaptiveSparkPlanExec" else "plan" if kind.endswith("QueryStageExec") else None
-        children = node.children()
-        waiting += [getattr(node, inner)()] if inner else [children.apply(i) for i in range(children.size())]
-        if node.metrics().contains("shuffleRecordsWritten"):
-            rows += node.metrics().apply("shuffleRecordsWritten").value()
-    return rows
-
-
 def test_competition_stores_no_pairs_of_stations(spark):
     """Six hundred stations that are all neighbours, each with a price of its own."""
     places = {f"{i:014d}": (i * 1e-5, i * 1e-5) for i in range(600)}
@@ -145,4 +132,4 @@ def test_competition_stores_no_pairs_of_stations(spark):
                                  "cnpj string, produto_nome string, data_coleta date, preco_venda double")
     found = competition.local_price_competition(rows, profiles)
     assert {r["cnpj"]: (r["vizinhos"], r["mais_baratos"]) for r in found.collect()} == {c: (599, i) for i, c in enumerate(places)}
-    assert 600 <= _shuffled_rows(found) < 30 * 600
+    assert 600 <= shuffled_rows(found) < 30 * 600
