@@ -148,3 +148,12 @@ def test_blank_states_stay_apart_from_missing_ones(spark, sf0001, scratch_dir):
     assert states(parquet.read_parquet(spark, f"{scratch_dir}/mart", schema=schema, partition_cols=["uf"])) == expected
     table = parquet.register_table(spark, "blank_states", f"{scratch_dir}/mart", schema, ["uf"])
     assert {r["uf"]: r["rows"] for r in parquet.partition_rows(spark, table, ["uf"]).collect()} == expected
+
+
+def test_merging_the_same_rows_again_rewrites_no_partition(spark, scratch_dir):
+    rows = _silver(spark, [("1", "AL", 1.0), ("2", "SE", 2.0)])
+    for stage in ("a", "b"):
+        silver.merge_into_silver(spark, f"{scratch_dir}/silver", rows, f"{scratch_dir}/{stage}")
+        files = {r[0] for r in spark.read.parquet(f"{scratch_dir}/silver").select("_metadata.file_path").distinct().collect()}
+        first = files if stage == "a" else first
+    assert files == first
