@@ -16,7 +16,7 @@ from stationlake.operators.relational import require_non_empty
 from stationlake.plans import gold
 from stationlake.plans.silver import deduplicate_silver, exploded_rows, merge_into_silver, obtained_dates, rows_of_dates
 from stationlake.schemas import SILVER_COLUMN_NAMES, SILVER_KEY, SILVER_PARTITIONS, SILVER_SCHEMA
-from stationlake.session import path_exists
+from stationlake.session import checkpoint_root, path_exists
 from stationlake.sources import parquet
 
 COMPLETE = "_COMPLETE"
@@ -91,7 +91,7 @@ def updated_mart(mart: str, before: DataFrame, silver: DataFrame, changes: DataF
     touched = (changes.select(F.explode(F.array("old", "new")).alias("row")).where("row IS NOT NULL")
                .select(F.struct(*(F.col(f"row.{c}").alias(k) for c, k in zip(source, keys, strict=True))).alias("key")).distinct())
     group = F.struct(*(F.col(c).alias(k) for c, k in zip(source, keys, strict=True)))
-    again = gold.MART_BUILDERS[mart](silver.withColumn("key", group).join(touched, "key", "left_semi").drop("key"))
+    again = gold.MART_BUILDERS[mart](silver.withColumn("key", group).join(touched, "key", "left_semi").drop("key")).checkpoint()
     held = before.withColumn("key", _key(keys))
     after = held.join(touched, "key", "left_anti").drop("key").unionByName(again)
 
@@ -117,6 +117,8 @@ def update_gold(spark: SparkSession, records: DataFrame, silver_path: str, gold_
     with the same one: what the batch changes is stored there before silver is
     merged, so the marts miss nothing that silver already holds.
     """
+    checkpoint_root(spark)
+
     def stored() -> DataFrame:
         return parquet.read_parquet(spark, silver_path, schema=SILVER_SCHEMA, columns=SILVER_COLUMN_NAMES, partition_cols=SILVER_PARTITIONS)
 
@@ -124,7 +126,9 @@ def update_gold(spark: SparkSession, records: DataFrame, silver_path: str, gold_
         silver_changes(stored(), records).write.mode("overwrite").parquet(f"{stage}/changes")
     changes = spark.read.parquet(f"{stage}/changes")
     merge_into_silver(spark, silver_path, deduplicate_silver(exploded_rows(records)), f"{stage}/silver")
-    silver = require_non_empty(stored(), "silver")
+    # The marts read silver many times, so its many small partitions are gathered into a few files first.
+    stored().write.mode("overwrite").parquet(f"{stage}/current")
+    silver = require_non_empty(spark.read.parquet(f"{stage}/current"), "silver")
 
     before, marts, report = read_marts(spark, gold_root), {}, None
     for mart, old in before.items():
