@@ -17,7 +17,11 @@ def ingest_records(pages: DataFrame, probes: DataFrame) -> DataFrame:
     """Stamped bronze records of every successful fetch, dated by its run.
 
     Probes hold one small row per run; Spark broadcasts them when its
-    runtime statistics show they fit, and shuffles both sides otherwise."""
+    runtime statistics show they fit, and shuffles both sides otherwise.
+    Stored pages are spread before they are parsed, since a single task may
+    read thousands of them from one compressed file."""
+    if not pages.isStreaming:
+        pages = pages.repartition("fetch_id")
     runs = probes.select("run_id", F.col("run_date").alias("ingestion_date"))
     recs = api.page_records(pages).join(runs, "run_id", "left")
     return recs.select("fetch_id", "run_id", "uf", "page_number", "element_index", "ingestion_date",

@@ -84,9 +84,9 @@ def page_records(pages: DataFrame) -> DataFrame:
     The element keeps every key and value (unknown keys, explicit nulls,
     non-ASCII text); ``ingestion_timestamp`` (the fetch time as UTC text) and
     ``source_page`` replace same-named keys."""
-    ok = pages.where(succeeded(F.col("http_status"), F.col("body")))
-    items = F.try_variant_get(F.try_parse_json(F.col("body")), "$.data", "array<variant>")
-    exploded = ok.select("*", F.posexplode(items).alias("element_index", "_e"))
+    # Without a filter, which Spark would move to where the pages are read and so parse them there as well.
+    items = F.when(F.col("http_status") == 200, F.try_variant_get(parse_json_object(F.col("body")), "$.data", "array<variant>"))
+    exploded = pages.select("*", F.posexplode(items).alias("element_index", "_e"))
     fields = F.try_variant_get(F.col("_e"), "$", "map<string,variant>")
     stamps = F.create_map(
         F.lit("ingestion_timestamp"), F.parse_json(F.concat(F.lit('"'), utc_iso_text(F.col("requested_at")), F.lit('"'))),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake import jobs
 from stationlake.plans import ingest
-from stationlake.sources import api
+from stationlake.sources import api, bronze
 from tests.compare import assert_same_rows, duck
 
 FOLDERS = ["sf0.01", "odd"]
@@ -141,3 +141,23 @@ def test_fetching_in_waves_asks_again_only_for_failed_pages(spark, scratch_dir):
                      (4, 1, 500), (4, 2, 500), (4, 3, 500), (5, 1, 0), (5, 2, 0), (5, 3, 0)]
     assert sorted(r["page_number"] for r in ingest.lost_pages(plan, found).collect()) == [4, 5]
     assert ingest.fetch_in_waves(spark, plan.limit(0), transport, f"{scratch_dir}/none", with_request=numbered).count() == 0
+
+
+def test_stored_pages_are_spread_before_they_are_parsed(spark):
+    pages = spark.range(40).coalesce(1).selectExpr(
+        "id AS fetch_id", "1L AS run_id", "'AL' AS uf", "int(id) AS page_number", "timestamp'2025-12-01' AS requested_at",
+        "200 AS http_status", """'{"data": [{"a": 1}, {"a": 2}, 3]}' AS body""")
+    probes = spark.createDataFrame([(1, "2025-12-01")], "run_id long, run_date string")
+    found = ingest.ingest_records(pages, probes)
+    assert found.count() == 80
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "parseJson" in plan and "parseJson" not in plan[plan.index("RepartitionByExpression"):]
+
+
+def test_bronze_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([("2025-12-01", "a", '{"cnpj": "1"}'), ("2025-12-01", "a", '{"cnpj": "2"}] x')],
+                                  "ingestion_date string, file_name string, line string")
+    records = bronze.bronze_records(lines)
+    assert [r["cnpj"] for r in records.collect()] == ["1"]
+    # Once in an array and once in an object, to tell what follows the first value.
+    assert records._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 2
