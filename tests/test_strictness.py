@@ -157,3 +157,12 @@ def test_merging_the_same_rows_again_rewrites_no_partition(spark, scratch_dir):
         files = {r[0] for r in spark.read.parquet(f"{scratch_dir}/silver").select("_metadata.file_path").distinct().collect()}
         first = files if stage == "a" else first
     assert files == first
+
+
+def test_few_rows_in_many_folders_are_written_by_several_tasks(spark, scratch_dir):
+    rows = spark.range(60).selectExpr("id", "string(id % 30) AS place")
+    parquet.write_dynamic_partitions(rows, f"{scratch_dir}/t", ["place"])
+    stored = spark.read.parquet(f"{scratch_dir}/t")
+    files = stored.select(F.col("_metadata.file_name").alias("name")).distinct().collect()
+    assert stored.count() == 60
+    assert len({f["name"].split("-")[1] for f in files}) > 1
