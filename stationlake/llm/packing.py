@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stationlake.llm.tables import text_slices
+from stationlake.llm.tables import giving_back, text_slices
 from stationlake.session import checkpoint_root
 
 CAPACITY = 2048
@@ -129,7 +129,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, id_col
                     names=["id", "piece", "start", "length", "ids_crc32", "part", "ordinal"])
 
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return source.mapInArrow(cut, f"id {source.schema['id'].dataType.simpleString()}, {PIECES}").withColumnRenamed("id", id_column)
+    return source.mapInArrow(giving_back(cut), f"id {source.schema['id'].dataType.simpleString()}, {PIECES}").withColumnRenamed("id", id_column)
 
 
 def _patterns(lengths: np.ndarray, capacity: int) -> np.ndarray:

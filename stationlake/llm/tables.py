@@ -25,6 +25,18 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) ->
         start = stop
 
 
+def giving_back(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """``run``, a function for ``mapInArrow``, after which the worker gives back the memory that Arrow keeps for reuse.
+
+    Python workers stay alive after their tasks, beside whatever the executor does next.
+    """
+    def run_and_give_back(batches):
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run_and_give_back
+
+
 def with_text_columns(df: DataFrame, text: str, added: str, prepare: Callable[[], Callable],
                       keep: list[str] | None = None, limit: int = SLICE_BYTES) -> DataFrame:
     """``df`` with columns computed from a text column inside the tasks, without a shuffle.
@@ -44,7 +56,7 @@ def with_text_columns(df: DataFrame, text: str, added: str, prepare: Callable[[]
             for part in text_slices(batch, text, limit):
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), *compute(part[text])], names=out.names)
 
-    return df.select(*dict.fromkeys([*kept, text])).mapInArrow(run, out)
+    return df.select(*dict.fromkeys([*kept, text])).mapInArrow(giving_back(run), out)
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -132,7 +132,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_column: str = "d
     return draft
 
 
-def _with_features(docs: DataFrame, model: ToxicityModel, text: str, keep: list[str] | None) -> DataFrame:
+def _with_features(docs: DataFrame, model: ToxicityModel, text: str, keep: list[str], name: str = "features") -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def prepare():
@@ -141,7 +141,7 @@ def _with_features(docs: DataFrame, model: ToxicityModel, text: str, keep: list[
         return lambda texts: [pa.array([features(window_gains(x, ordinary, toxic), x.split(), telling)
                                         for x in map(_fold, texts.to_pylist())], pa.list_(pa.float64()))]
 
-    return with_text_columns(docs, text, "features array<double>", prepare, keep)
+    return with_text_columns(docs, text, f"{name} array<double>", prepare, keep)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_column: str = "text",
@@ -154,10 +154,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text_column: st
     columns = [c for c in (docs.columns if keep is None else keep) if c != "score"]
     if model is None:
         return docs.select(*columns, F.lit(0.0).alias("score"))
-    packed = docs.select(F.struct(*columns).alias("row"), F.col(text_column).alias("text"))
     w = [float(x) for x in model.weights]
-    z = sum((F.get("features", F.lit(i)) * w[i + 1] for i in range(3)), F.lit(w[0]))
-    return _with_features(packed, model, "text", ["row"]).select("row.*", (1 / (1 + F.exp(-z))).alias("score"))
+    z = sum((F.get("score", F.lit(i)) * w[i + 1] for i in range(3)), F.lit(w[0]))
+    return _with_features(docs, model, text_column, columns, "score").select(*columns, (1 / (1 + F.exp(-z))).alias("score"))
 
 
 def is_toxic() -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stationlake.llm import contamination, duplicates, language, near, packing, repeats, toxicity
-from stationlake.llm.tables import sample_texts
+from stationlake.llm.tables import giving_back, sample_texts
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -214,6 +214,24 @@ def test_telling_words_of_few_labelled_rows(spark, sf001):
     assert {"clown", "idiot", "loser", "moron", "pathetic", "scum", "trash", "worthless"} <= set(telling)
 
 
+def test_scoring_sends_each_text_once(spark, monkeypatch):
+    docs, sent = _docs(spark, ["a b", None]), []
+    send = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, *rest: sent.append(self.schema.simpleString()) or send(self, *rest))
+    scored = toxicity.score_toxicity(docs, toxicity.ToxicityModel(b" a b ", b" c d ", np.zeros(4)))
+    assert [(r["doc_id"], r["text"], r["score"]) for r in scored.collect()] == [(0, "a b", 0.5), (1, None, 0.5)]
+    assert [x.count("text:string") for x in sent] == [1]
+
+
+def test_memory_is_given_back_after_the_last_batch(monkeypatch):
+    steps = []
+    pool = type("Pool", (), {"release_unused": lambda self: steps.append("given back")})
+    monkeypatch.setattr(pa, "default_memory_pool", pool)
+    for x in giving_back(lambda batches: (2 * x for x in batches))([1, 2]):
+        steps.append(x)
+    assert steps == [2, 4, "given back"]
+
+
 def test_empty_tables(spark, empty):
     assert repeats.mark_repeats(empty).count() == near.group_near_duplicates(empty).count() == 0
     assert duplicates.mark_duplicates(empty).count() == duplicates.drop_duplicates(empty).count() == 0
